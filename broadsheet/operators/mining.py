@@ -42,8 +42,8 @@ def topic_correlation(series: DataFrame) -> DataFrame:
 def correlated_pairs(corr: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most positive and ``n`` most negative pairs, each pair once."""
     known = corr.filter(F.col("corr").isNotNull())
-    pos_order = [F.col("corr").desc(), F.col("topic_a"), F.col("topic_b")]
-    neg_order = [F.col("corr").asc(), F.col("topic_a"), F.col("topic_b")]
+    pos_order = [F.round("corr", 12).desc(), F.col("topic_a"), F.col("topic_b")]
+    neg_order = [F.round("corr", 12).asc(), F.col("topic_a"), F.col("topic_b")]
     pos = known.orderBy(*pos_order).limit(n).select(
         F.lit("positive").alias("sign"), F.row_number().over(Window.orderBy(*pos_order)).cast("int").alias("rank"),
         "topic_a", "topic_b", "corr",

@@ -149,7 +149,7 @@ def nearest(
         cand = cand.filter(F.col("id") != F.col("qid"))
     cand = cand.select("qid", "id", "r", js_divergence("qtheta", "theta").alias("divergence"))
     cand = cand.filter(F.sqrt(F.greatest(F.col("divergence"), F.lit(0.0))) <= F.col("r"))
-    w = Window.partitionBy("qid").orderBy(F.col("divergence"), F.col("id"))
+    w = Window.partitionBy("qid").orderBy(F.round("divergence", 12), F.col("id"))
     ranked = cand.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return ranked.select("qid", "rank", "id", "divergence")
 

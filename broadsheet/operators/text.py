@@ -144,7 +144,7 @@ def bigram_collocations(tokens: DataFrame, min_freq: int = 100, top: int = 1000)
     b = uni.select(F.col("w").alias("w2"), F.col("n").alias("n_b"))
     j = pairs.join(a, "w1").join(b, "w2")
     pmi = F.log2(F.col("freq") * F.lit(float(total)) / (F.col("n_a") * F.col("n_b")))
-    order = [F.col("pmi").desc(), F.col("word1"), F.col("word2")]
+    order = [F.round("pmi", 12).desc(), F.col("word1"), F.col("word2")]
     scored = j.select(F.col("w1").alias("word1"), F.col("w2").alias("word2"), "freq", pmi.alias("pmi"))
     best = scored.orderBy(*order).limit(top)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "word1", "word2", "freq", "pmi")

@@ -172,7 +172,7 @@ def topic_activity(means: DataFrame, counts: DataFrame, by: tuple[str, ...] = ()
 
 
 def _ranked(df: DataFrame, score: str, n: int, by: tuple[str, ...] = (), tie: str = "topic") -> DataFrame:
-    w = Window.partitionBy(*by).orderBy(F.col(score).desc_nulls_last(), F.col(tie))
+    w = Window.partitionBy(*by).orderBy(F.round(score, 12).desc_nulls_last(), F.col(tie))
     return df.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
 
 
@@ -184,7 +184,7 @@ def significant_topics(activity: DataFrame, n: int = 10, by: tuple[str, ...] = (
 
 def rank_topics(means: DataFrame) -> DataFrame:
     """Rank of each topic within its period by mean weight, ties by smaller topic."""
-    w = Window.partitionBy("period").orderBy(F.col("weight").desc(), F.col("topic"))
+    w = Window.partitionBy("period").orderBy(F.round("weight", 12).desc(), F.col("topic"))
     return means.select("period", "topic", "weight", F.row_number().over(w).cast("int").alias("rank"))
 
 
@@ -229,7 +229,7 @@ def top_topics(shares: DataFrame, keys: DataFrame, n_main: int = 20, n_region: i
     """Heaviest topics: ``n_main`` for ``all``, ``wwi`` and ``ads``, ``n_region`` for each region."""
     main = ["all", "wwi", "ads"]
     keep = ~F.col("cohort").startswith("others:") & ~F.col("cohort").isin("wwi_others", "ads_others")
-    ranked = top_rows(shares.filter(keep), [F.col("share").desc(), F.col("topic")], n_main, ["cohort"])
+    ranked = top_rows(shares.filter(keep), [F.round("share", 12).desc(), F.col("topic")], n_main, ["cohort"])
     limit = F.when(F.col("cohort").isin(*main), F.lit(n_main)).otherwise(F.lit(n_region))
     ranked = ranked.filter(F.col("rank") <= limit)
     words = F.broadcast(keys.select(F.col("topic").cast("int").alias("topic"), trim_space("words").alias("words")))

@@ -146,8 +146,8 @@ s AS (
          log2(b.freq * (SELECT sum(n) FROM uni) / (ua.n * ub.n)) AS pmi
   FROM big b JOIN uni ua ON ua.w = b.w1 JOIN uni ub ON ub.w = b.w2 WHERE b.freq >= 100
 )
-SELECT row_number() OVER (ORDER BY pmi DESC, word1, word2)::INTEGER AS rank, word1, word2, freq, pmi
-FROM s ORDER BY pmi DESC, word1, word2 LIMIT 1000"""
+SELECT row_number() OVER (ORDER BY round(pmi, 12) DESC, word1, word2)::INTEGER AS rank, word1, word2, freq, pmi
+FROM s ORDER BY round(pmi, 12) DESC, word1, word2 LIMIT 1000"""
 
 LEARN_PHRASES = f"""
 WITH {TOKENS_CTE}, {_PAIR_COUNTS.format(src='tokens')},

@@ -85,7 +85,7 @@ TOPIC_ACTIVITY = f"WITH {WEIGHTS_CTE} SELECT * FROM activity"
 SIGNIFICANT_TOPICS = f"""
 WITH {WEIGHTS_CTE},
 s AS (SELECT topic, stddev_samp(value) AS score FROM activity GROUP BY topic),
-r AS (SELECT topic, score, row_number() OVER (ORDER BY score DESC NULLS LAST, topic)::INTEGER AS rank FROM s)
+r AS (SELECT topic, score, row_number() OVER (ORDER BY round(score, 12) DESC NULLS LAST, topic)::INTEGER AS rank FROM s)
 SELECT r.rank, r.topic, r.score, k.words FROM r LEFT JOIN words k USING (topic) WHERE r.rank <= 10"""
 
 SIGNIFICANT_TOPICS_BY_REGION = f"""
@@ -103,17 +103,17 @@ act AS (
   FROM ry m FULL JOIN rc d ON m.region = d.region AND m.period = d.period AND m.topic = d.topic
 ),
 s AS (SELECT region, topic, stddev_samp(value) AS score FROM act GROUP BY 1, 2),
-r AS (SELECT *, row_number() OVER (PARTITION BY region ORDER BY score DESC NULLS LAST, topic)::INTEGER AS rank FROM s)
+r AS (SELECT *, row_number() OVER (PARTITION BY region ORDER BY round(score, 12) DESC NULLS LAST, topic)::INTEGER AS rank FROM s)
 SELECT region, rank, topic, score FROM r WHERE rank <= 10"""
 
 RANK_TOPICS_PER_YEAR = f"""
 WITH {WEIGHTS_CTE}
-SELECT period, topic, weight, row_number() OVER (PARTITION BY period ORDER BY weight DESC, topic)::INTEGER AS rank
+SELECT period, topic, weight, row_number() OVER (PARTITION BY period ORDER BY round(weight, 12) DESC, topic)::INTEGER AS rank
 FROM yearly"""
 
 HOTTEST_TOPICS = f"""
 WITH {WEIGHTS_CTE},
-r AS (SELECT period, topic, weight, row_number() OVER (PARTITION BY period ORDER BY weight DESC, topic) AS rank FROM yearly),
+r AS (SELECT period, topic, weight, row_number() OVER (PARTITION BY period ORDER BY round(weight, 12) DESC, topic) AS rank FROM yearly),
 hot AS (SELECT topic, count(*) FILTER (WHERE rank <= 1)::BIGINT AS periods_on_top FROM r GROUP BY topic)
 SELECT r.topic, r.period, r.weight, r.rank <= 1 AS top, h.periods_on_top
 FROM r JOIN hot h USING (topic) WHERE h.periods_on_top > 0"""
@@ -133,7 +133,7 @@ SELECT r.topic, r.rank, r.id, r.weight, c.title FROM r JOIN clean_corpus c USING
 TOP_TOPICS = f"""
 WITH {WEIGHTS_CTE},
 r AS (
-  SELECT cohort, topic, share, row_number() OVER (PARTITION BY cohort ORDER BY share DESC, topic)::INTEGER AS rank
+  SELECT cohort, topic, share, row_number() OVER (PARTITION BY cohort ORDER BY round(share, 12) DESC, topic)::INTEGER AS rank
   FROM shares WHERE cohort NOT LIKE 'others:%' AND cohort NOT IN ('wwi_others', 'ads_others')
 )
 SELECT r.cohort, r.rank, r.topic, r.share, k.words FROM r LEFT JOIN words k USING (topic)
@@ -159,7 +159,7 @@ pairs AS (
     OR (o.cohort = 'others:' || c.cohort))
 ),
 s AS (SELECT *, CASE WHEN cohort_share = 0 THEN NULL ELSE abs(cohort_share - others_share) / cohort_share END AS score FROM pairs),
-r AS (SELECT *, row_number() OVER (PARTITION BY cohort ORDER BY score DESC NULLS LAST, topic)::INTEGER AS rank FROM s)
+r AS (SELECT *, row_number() OVER (PARTITION BY cohort ORDER BY round(score, 12) DESC NULLS LAST, topic)::INTEGER AS rank FROM s)
 SELECT cohort, rank, topic, cohort_share, others_share, score FROM r WHERE rank <= 10"""
 
 _REGION_SHARES = """
@@ -178,7 +178,7 @@ s AS (
          avg(share) AS mean_share
   FROM sc GROUP BY topic
 ),
-r AS (SELECT *, row_number() OVER (ORDER BY score DESC NULLS LAST, topic)::INTEGER AS rank FROM s)
+r AS (SELECT *, row_number() OVER (ORDER BY round(score, 12) DESC NULLS LAST, topic)::INTEGER AS rank FROM s)
 SELECT rank, topic, score, mean_share FROM r WHERE rank <= 10"""
 
 REGION_DIVERGENCE = f"""
@@ -199,7 +199,7 @@ s AS (
   SELECT e.topic, e.event, b.share AS baseline, (e.event - b.share) / b.share AS score
   FROM e JOIN shares b ON b.cohort = 'all' AND b.topic = e.topic
 ),
-r AS (SELECT *, row_number() OVER (ORDER BY score DESC, topic)::INTEGER AS rank FROM s)
+r AS (SELECT *, row_number() OVER (ORDER BY round(score, 12) DESC, topic)::INTEGER AS rank FROM s)
 SELECT rank, topic, event, baseline, score FROM r WHERE rank <= 10"""
 
 TOPIC_PROFILE = f"""
@@ -292,9 +292,9 @@ corr AS (
          CASE WHEN n >= 2 AND saa * sbb > 0 THEN greatest(-1.0, least(1.0, sab / sqrt(saa * sbb))) END AS corr
   FROM g
 ),
-pos AS (SELECT 'positive' AS sign, row_number() OVER (ORDER BY corr DESC, topic_a, topic_b)::INTEGER AS rank, *
+pos AS (SELECT 'positive' AS sign, row_number() OVER (ORDER BY round(corr, 12) DESC, topic_a, topic_b)::INTEGER AS rank, *
         FROM corr WHERE corr IS NOT NULL),
-neg AS (SELECT 'negative' AS sign, row_number() OVER (ORDER BY corr ASC, topic_a, topic_b)::INTEGER AS rank, *
+neg AS (SELECT 'negative' AS sign, row_number() OVER (ORDER BY round(corr, 12) ASC, topic_a, topic_b)::INTEGER AS rank, *
         FROM corr WHERE corr IS NOT NULL),
 pairs AS (SELECT * FROM pos WHERE rank <= 5 UNION ALL SELECT * FROM neg WHERE rank <= 5)"""
 

@@ -15,8 +15,13 @@ from broadsheet.functions.columns import trim_space
 # Number of preamble lines at the top of every bigram count list.
 BIGRAM_PREAMBLE_LINES = 12
 
-_EMPTY = F.lit(None).cast("string")
-_NO_NUMBER = F.lit(None).cast("double")
+
+def _empty():
+    return F.lit(None).cast("string")
+
+
+def _no_number():
+    return F.lit(None).cast("double")
 
 
 def _field(parts, i):
@@ -40,8 +45,8 @@ def read_word_lists(lines: DataFrame) -> DataFrame:
     stop = body.filter(lst == "stopwords").select(
         "list", "line_no", F.explode(F.split("text", r"\s+")).alias("w")
     ).select(
-        "list", "line_no", F.lower("w").alias("term"), _EMPTY.alias("value"),
-        _EMPTY.alias("value2"), _NO_NUMBER.alias("number"), _NO_NUMBER.alias("number2"),
+        "list", "line_no", F.lower("w").alias("term"), _empty().alias("value"),
+        _empty().alias("value2"), _no_number().alias("number"), _no_number().alias("number2"),
     )
 
     phrase_text = F.when(F.instr("text", "\t") > 0, F.substring_index("text", "\t", 1)).otherwise(F.col("text"))
@@ -52,40 +57,40 @@ def read_word_lists(lines: DataFrame) -> DataFrame:
     phrases = body.filter(lst == "phrases").select(
         "list", "line_no",
         F.regexp_replace(F.lower(trim_space(phrase_text)), r"\s+", " ").alias("term"),
-        phrase_value.alias("value"), _EMPTY.alias("value2"),
-        _NO_NUMBER.alias("number"), _NO_NUMBER.alias("number2"),
+        phrase_value.alias("value"), _empty().alias("value2"),
+        _no_number().alias("number"), _no_number().alias("number2"),
     )
 
     spaced = F.split("text", " ")
     dictionary = body.filter(lst == "dictionary").select(
-        "list", "line_no", _field(spaced, 0).alias("term"), _EMPTY.alias("value"),
-        _EMPTY.alias("value2"), _number(_field(spaced, 1)).alias("number"),
-        _NO_NUMBER.alias("number2"),
+        "list", "line_no", _field(spaced, 0).alias("term"), _empty().alias("value"),
+        _empty().alias("value2"), _number(_field(spaced, 1)).alias("number"),
+        _no_number().alias("number2"),
     )
 
     bigrams = body.filter(is_bigram).select(
         "list", "line_no", _field(tabs, 2).alias("term"), _field(tabs, 3).alias("value"),
-        _EMPTY.alias("value2"), _number(_field(tabs, 1)).alias("number"),
-        _NO_NUMBER.alias("number2"),
+        _empty().alias("value2"), _number(_field(tabs, 1)).alias("number"),
+        _no_number().alias("number2"),
     )
 
     lexicon = body.filter(lst == "lexicon").select(
-        "list", "line_no", _field(tabs, 0).alias("term"), _EMPTY.alias("value"),
-        _EMPTY.alias("value2"), _number(_field(tabs, 1)).alias("number"),
+        "list", "line_no", _field(tabs, 0).alias("term"), _empty().alias("value"),
+        _empty().alias("value2"), _number(_field(tabs, 1)).alias("number"),
         _number(_field(tabs, 2)).alias("number2"),
     )
 
     forms = body.filter(lst == "term_forms").select(
         "list", "line_no", _field(tabs, 0).alias("term"), _field(tabs, 1).alias("value"),
-        _field(tabs, 2).alias("value2"), _NO_NUMBER.alias("number"),
-        _NO_NUMBER.alias("number2"),
+        _field(tabs, 2).alias("value2"), _no_number().alias("number"),
+        _no_number().alias("number2"),
     )
 
     label = _field(tabs, 1)
     labels = body.filter(lst == "topic_labels").select(
-        "list", "line_no", _EMPTY.alias("term"),
-        F.when(label != "", label).alias("value"), _EMPTY.alias("value2"),
-        _number(_field(tabs, 0)).alias("number"), _NO_NUMBER.alias("number2"),
+        "list", "line_no", _empty().alias("term"),
+        F.when(label != "", label).alias("value"), _empty().alias("value2"),
+        _number(_field(tabs, 0)).alias("number"), _no_number().alias("number2"),
     )
 
     out = stop
