@@ -34,8 +34,8 @@ def topic_correlation(series: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_periods"),
     )
     denom = F.sqrt(F.col("saa") * F.col("sbb"))
-    corr = F.when((F.col("n_periods") >= 2) & (denom > 0), F.col("sab") / denom)
-    corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sab") / denom))
+    corr = F.when((F.col("n_periods") >= 2) & (denom > 0), clamped)
     return agg.select("topic_a", "topic_b", corr.alias("corr"), "n_periods")
 
 
