@@ -10,7 +10,8 @@ on one topic), whose distance to a document has a closed form.
    bin of its distance to corner ``t``.
 2. Every query gets a radius ``r`` no smaller than its true k-th neighbour
    distance: the smaller of a corner bound (through cells that hold enough
-   documents) and the k-th distance among a capped sample of its own cell.
+   documents) and the k-th distance among a capped sample of the documents
+   sharing its dominant topic.
 3. The query probes, for each topic, only the bins within ``r`` of its own
    distance to that corner; by the triangle inequality no document outside
    those cells can be among its k nearest.  Candidates are scored exactly and
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.columns import argmax, js_divergence, unit_hash
+from broadsheet.session import materialize
 
 MAX_DISTANCE = math.sqrt(math.log(2.0))
 _LN2 = math.log(2.0)
@@ -60,7 +62,7 @@ def nearest(
     k: int = 5,
     exclude_self: bool = False,
     bins: int = 24,
-    sample_cap: int = 32,
+    sample_cap: int = 64,
     probe_topics: int | None = None,
 ) -> DataFrame:
     """The ``k`` corpus documents nearest each query: ``(qid, rank, id, divergence)``.
@@ -70,8 +72,9 @@ def nearest(
     returned.  Ties break on the smaller id.  ``probe_topics`` limits probing
     to the query's heaviest topics, which makes the search approximate.
     """
+    spark = corpus.sparkSession
     width = MAX_DISTANCE / bins
-    cells = _cells(corpus, width)
+    cells = materialize(_cells(corpus, width), spark, "nearest_cells")
     need = k + 1 if exclude_self else k
 
     stats = cells.groupBy("t", "b").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -79,7 +82,7 @@ def nearest(
         return queries.select(
             F.col("qid"), F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("id"), F.lit(0.0).alias("divergence")
         ).limit(0)
-    n_topics = max(max(r["t"] for r in stats) + 1, len(corpus.select("theta").first()[0]))
+    n_topics = max(max(r["t"] for r in stats) + 1, len(cells.select("theta").first()[0]))
     per_topic: dict[int, list[tuple[int, int]]] = {}
     for r in stats:
         per_topic.setdefault(r["t"], []).append((r["b"], r["n"]))
@@ -108,9 +111,9 @@ def nearest(
 
     sample = cells.withColumn("_h", unit_hash(F.col("id"), 7))
     sample = sample.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("t", "b").orderBy("_h", "id"))
-    ).filter(F.col("_n") <= sample_cap).select("id", "theta", "t", "b")
-    near = q.select("qid", "qtheta", F.col("qt").alias("t"), F.col("qb").alias("b")).join(sample, ["t", "b"])
+        "_n", F.row_number().over(Window.partitionBy("t").orderBy("_h", "id"))
+    ).filter(F.col("_n") <= sample_cap).select("id", "theta", "t")
+    near = q.select("qid", "qtheta", F.col("qt").alias("t")).join(sample, "t")
     if exclude_self:
         near = near.filter(F.col("id") != F.col("qid"))
     near = near.select("qid", F.sqrt(F.greatest(js_divergence("qtheta", "theta"), F.lit(0.0))).alias("d"))
@@ -119,6 +122,7 @@ def nearest(
     q = q.join(sampled, "qid", "left")
     radius = F.least(F.col("r_corner"), F.coalesce(F.col("r_sample"), F.lit(1e9)), F.lit(MAX_DISTANCE))
     q = q.withColumn("r", radius * (1.0 + 1e-9) + 1e-12)
+    q = materialize(q.select("qid", "qtheta", "qcd", "r"), spark, "nearest_queries")
 
     lo_arr = F.array(*[F.lit(int(x)) for x in lo_bin])
     hi_arr = F.array(*[F.lit(int(x)) for x in hi_bin])
@@ -144,6 +148,10 @@ def nearest(
     probe_rows = q.select("qid", "qtheta", "r", F.explode(probe_list).alias("p")).select(
         "qid", "qtheta", "r", F.col("p.t").alias("t"), F.col("p.b").alias("b")
     )
+    # Scoring costs far more than its bytes suggest: spread the probes by query
+    # so every core scores candidates, and the per-query ranking needs no
+    # further shuffle.
+    probe_rows = probe_rows.repartition(max(spark.sparkContext.defaultParallelism, 8) * 4, "qid")
     cand = probe_rows.join(cells, ["t", "b"])
     if exclude_self:
         cand = cand.filter(F.col("id") != F.col("qid"))
