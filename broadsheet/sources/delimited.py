@@ -22,26 +22,43 @@ CLEAN_SCHEMA = T.StructType(
     ]
 )
 
-# Options that keep text exact through a CSV round trip: every value quoted
-# (so empty strings differ from nulls), no white-space trimming, and records
-# that may span lines.
-_EXACT_CSV = {
+# Options that keep text exact through a CSV round trip: values quoted only
+# when needed, so a null is an empty field and an empty string is "";
+# no white-space trimming; records may span lines, and with the line
+# separator fixed a carriage return inside a value is kept as it is.
+_WRITE_CSV = {
     "header": "false",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    "lineSep": "\n",
+    "dateFormat": "yyyy-MM-dd",
+}
+
+# Marker the reader returns for a quoted empty field, turned back into "".
+_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
+
+_READ_CSV = {
+    "header": "false",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+    "emptyValue": _EMPTY_MARK,
     "multiLine": "true",
+    "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
+    "mode": "FAILFAST",
 }
 
 
 def write_table(df: DataFrame, path: str, sep: str = ",", compression: str | None = "gzip") -> None:
     """Overwrite ``path`` with headerless delimited files that keep text exact."""
-    w = df.write.mode("overwrite").options(**_EXACT_CSV).option("sep", sep)
+    w = df.write.mode("overwrite").options(**_WRITE_CSV).option("sep", sep)
     if compression:
         w = w.option("compression", compression)
     w.csv(path)
@@ -49,10 +66,13 @@ def write_table(df: DataFrame, path: str, sep: str = ",", compression: str | Non
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType = CLEAN_SCHEMA, sep: str = ",") -> DataFrame:
     """Read headerless delimited files with a fixed schema (never inferred)."""
-    opts = dict(_EXACT_CSV)
-    opts.pop("quoteAll")
-    opts["emptyValue"] = ""
-    return spark.read.schema(schema).options(**opts).option("sep", sep).option("mode", "FAILFAST").csv(path)
+    df = spark.read.schema(schema).options(**_READ_CSV).option("sep", sep).csv(path)
+    cols = [
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*cols)
 
 
 def one_line(c) -> F.Column:
