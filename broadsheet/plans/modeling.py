@@ -140,15 +140,17 @@ def sweep_topic_count(spark: SparkSession, tables_dir: str, ks=tuple(range(10, 1
     clean_tokens = _clean_tokens(spark, tables_dir)
     clean_tokens.write.mode("overwrite").parquet(f"{base}/clean_tokens")
     clean_tokens = spark.read.parquet(f"{base}/clean_tokens")
-    rows = []
     for k in ks:
         model = md.fit_lda(vectors, k, SEED, max_iter)
         keys = md.topic_terms(model, terms, 20)
         tw = keys.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_w"))
-        tw = tw.select("topic", F.transform("_w", lambda x: x["term"]).alias("words"))
-        coh = md.coherence_cv(clean_tokens, tw).filter(F.col("topic") == -1).first()["coherence"]
-        rows.append((int(k), float(coh) if coh is not None else None))
+        tw = tw.select(F.lit(int(k)).alias("k"), "topic", F.transform("_w", lambda x: x["term"]).alias("words"))
+        tw.write.mode("overwrite").parquet(f"{base}/keys/k={k}")
     vectors.unpersist()
+    all_keys = spark.read.parquet(f"{base}/keys").select(F.col("k").cast("int").alias("k"), "topic", "words")
+    per_k = md.coherence_cv(clean_tokens, all_keys, group=("k",)).filter(F.col("topic") == -1)
+    rows = [(int(r["k"]), r["coherence"]) for r in per_k.collect()]
+    rows.sort()
     best = max(rows, key=lambda r: (r[1] if r[1] is not None else float("-inf"), -r[0]))[0]
     out = [(k, c, k == best) for k, c in rows]
     return spark.createDataFrame(out, "k int, coherence double, best boolean")
