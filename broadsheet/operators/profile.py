@@ -206,13 +206,24 @@ def length_histogram(
 
 
 def label_share(clean: DataFrame, label: str = "ads") -> DataFrame:
-    """Articles per value of a flag (``true``, ``false``, ``null``) and their percentage."""
-    counts = clean.groupBy(F.col(label).alias("_v")).agg(F.count(F.lit(1)).alias("articles"))
-    total = F.sum("articles").over(Window.partitionBy())
-    text = F.when(F.col("_v").isNull(), F.lit("null")).otherwise(F.col("_v").cast("string"))
-    return counts.select(
-        text.alias("label"), "articles",
-        F.round(F.col("articles") * 100.0 / total, 2).alias("percent"),
+    """Articles per value of a flag (``true``, ``false``, ``null``, each listed) and their percentage.
+
+    One aggregation counts all three values, so a value with no article is
+    listed with 0.
+    """
+    flag = F.col(label)
+    one = clean.agg(
+        F.count_if(flag).alias("t"), F.count_if(~flag).alias("f"),
+        F.count_if(flag.isNull()).alias("n"), F.count(F.lit(1)).alias("_all"),
+    )
+    rows = one.select("_all", F.inline(F.array(
+        F.struct(F.lit("true").alias("label"), F.col("t").alias("articles")),
+        F.struct(F.lit("false").alias("label"), F.col("f").alias("articles")),
+        F.struct(F.lit("null").alias("label"), F.col("n").alias("articles")),
+    )))
+    return rows.select(
+        "label", F.col("articles").cast("bigint").alias("articles"),
+        F.round(F.try_divide(F.col("articles") * 100.0, F.col("_all")), 2).alias("percent"),
     )
 
 

@@ -200,9 +200,12 @@ FROM grid g LEFT JOIN counts c ON g.view = c.view AND g.bin = c.bin"""
 
 ADS_SHARE = f"""
 WITH {CLEAN_CTE},
+labels AS (SELECT unnest(['true', 'false', 'null']) AS label),
 c AS (SELECT CASE WHEN ads IS NULL THEN 'null' WHEN ads THEN 'true' ELSE 'false' END AS label, count(*) AS n
       FROM clean_corpus GROUP BY 1)
-SELECT label, n::BIGINT AS articles, round(100.0 * n / (SELECT sum(n) FROM c), 2) AS percent FROM c"""
+SELECT l.label, coalesce(c.n, 0)::BIGINT AS articles,
+       round(100.0 * coalesce(c.n, 0) / (SELECT count(*) FROM clean_corpus), 2) AS percent
+FROM labels l LEFT JOIN c USING (label)"""
 
 ARTICLES_PER_PERIOD = f"""
 WITH {CLEAN_CTE},
@@ -289,7 +292,7 @@ SAMPLE_CORPUS = f"WITH {CLEAN_CTE}, {SAMPLE_CTE} SELECT * FROM sample"
 
 BUILD_TRAINING_SET = f"""
 WITH {CLEAN_CTE}, {SAMPLE_CTE}
-SELECT id, regexp_replace(coalesce(title, ''), '[\\t\\r\\n]', ' ', 'g') AS title,
+SELECT id, regexp_replace(title, '[\\t\\r\\n]', ' ', 'g') AS title,
        regexp_replace(content, '[\\t\\r\\n]', ' ', 'g') AS content
 FROM sample"""
 

@@ -76,8 +76,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType = CLEAN_SCHE
 
 
 def one_line(c) -> F.Column:
-    """Text with every tab, carriage return and newline replaced by one space."""
-    return F.regexp_replace(F.coalesce(c, F.lit("")), r"[\t\r\n]", " ")
+    """Text with every tab, carriage return and newline replaced by one space; null stays null."""
+    return F.regexp_replace(c, r"[\t\r\n]", " ")
 
 
 def write_lines(df: DataFrame, path: str, sep: str, order_by: list[str]) -> None:
