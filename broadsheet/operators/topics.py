@@ -45,11 +45,10 @@ def check_doc_topics(doc_topics: DataFrame, clean: DataFrame, k: int) -> DataFra
     """
     distinct_rows = doc_topics.select("id", "theta").dropDuplicates(["id", "theta"])
     checked = distinct_rows.withColumn("problem", theta_problem(F.col("theta"), k))
-    valid_per_id = checked.filter(F.col("problem").isNull()).groupBy("id").agg(
-        F.count(F.lit(1)).alias("_valid_rows")
-    )
+    per_id = Window.partitionBy("id")
+    checked = checked.withColumn("_valid_rows", F.count_if(F.col("problem").isNull()).over(per_id))
     ids = clean.select("id", F.lit(True).alias("_known"))
-    out = checked.join(valid_per_id, "id", "left").join(ids, "id", "left")
+    out = checked.join(ids, "id", "left")
     problem = (
         F.when(F.col("problem").isNotNull(), F.col("problem"))
         .when(F.col("_known").isNull(), F.lit("orphan"))
