@@ -386,3 +386,26 @@ def drop_noise_documents(clean: DataFrame, valid: DataFrame, noise: DataFrame) -
     """Clean articles except those whose valid weights are dominated by a noise topic."""
     noisy = valid.join(F.broadcast(noise), "topic", "left_semi").select("id")
     return clean.join(noisy, "id", "left_anti")
+
+
+def melt_topics(wide: DataFrame, key: str = "period") -> DataFrame:
+    """Period x K wide columns (named by topic number) to ``(period, topic, weight)``."""
+    values = [c for c in wide.columns if c != key]
+    long = wide.unpivot([key], values, "topic", "weight")
+    return long.select(key, F.col("topic").cast("int").alias("topic"), "weight")
+
+
+def stack_cohorts(frames: dict[str, DataFrame]) -> DataFrame:
+    """Tag each cohort's rows with its name and append them."""
+    out = None
+    for name, df in frames.items():
+        tagged = df.withColumn("cohort", F.lit(name))
+        out = tagged if out is None else out.unionByName(tagged)
+    return out
+
+
+def filter_values(df: DataFrame, col: str, values) -> DataFrame:
+    """Rows whose ``col`` is listed: an ``isin`` for a list, a semi join for a DataFrame."""
+    if isinstance(values, DataFrame):
+        return df.join(values.select(F.col(values.columns[0]).alias(col)).distinct(), col, "left_semi")
+    return df.filter(F.col(col).isin(list(values)))

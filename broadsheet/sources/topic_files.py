@@ -42,3 +42,17 @@ def read_topic_key_file(spark: SparkSession, path: str, sep: str = "\t") -> Data
 def topic_words(keys: DataFrame) -> DataFrame:
     """``(topic, words)`` with the words text trimmed, for labelling results."""
     return keys.select(F.col("topic").cast("int").alias("topic"), trim_space("words").alias("words"))
+
+
+def read_topic_matrix(
+    spark: SparkSession, path: str, k: int, keys: tuple[str, ...] = ("index", "id"), sep: str = "\t"
+) -> DataFrame:
+    """Read key columns followed by ``k`` weights per line, skipping ``#`` lines.
+
+    Serves per-document matrices (``index, id, w0 .. w{k-1}``) and
+    per-period ones (``period, w0 ..``); the weights become one array.
+    """
+    fields = [T.StructField(c, T.StringType()) for c in keys]
+    fields += [T.StructField(f"w{i}", T.DoubleType()) for i in range(k)]
+    raw = spark.read.schema(T.StructType(fields)).csv(path, sep=sep, comment="#", header=False)
+    return raw.select(*keys, F.array(*[F.col(f"w{i}") for i in range(k)]).alias("theta"))

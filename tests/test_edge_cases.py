@@ -241,3 +241,22 @@ def test_sample_ignores_partitioning(spark):
     a = {r.id for r in co.sample_corpus(df.repartition(7), 0.2, 1).collect()}
     b = {r.id for r in co.sample_corpus(df.coalesce(1), 0.2, 1).collect()}
     assert a == b and 300 < len(a) < 500
+
+
+def test_melt_and_stack(spark):
+    wide = spark.createDataFrame([("1900", 0.25, 0.75)], "period string, `0` double, `1` double")
+    got = sorted((r.topic, r.weight) for r in tp.melt_topics(wide).collect())
+    assert got == [(0, 0.25), (1, 0.75)]
+    a = spark.createDataFrame([(1,)], "x int")
+    stacked = tp.stack_cohorts({"a": a, "b": a})
+    assert sorted(r.cohort for r in stacked.collect()) == ["a", "b"]
+    assert tp.filter_values(stacked, "cohort", ["a"]).count() == 1
+
+
+def test_topic_matrix_file(spark, tmp_path):
+    from broadsheet.sources.topic_files import read_topic_matrix
+
+    path = tmp_path / "doc_topics.txt"
+    path.write_text("#doc name topic proportion\n0\t11\t0.25\t0.75\n1\t12\t0.5\t0.5\n")
+    rows = read_topic_matrix(spark, str(path), 2).orderBy("id").collect()
+    assert [(r.id, r.theta) for r in rows] == [("11", [0.25, 0.75]), ("12", [0.5, 0.5])]
