@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.columns import argmax, minmax_scaled, period_key, short_label, trim_space
 from broadsheet.operators.clean import UNKNOWN_REGION
 from broadsheet.operators.cohorts import WAR_END, WAR_START
+from broadsheet.session import materialize
 
 # A document's weights must sum to 1 within this tolerance to be valid.
 SUM_TOLERANCE = 1e-4
@@ -114,6 +115,9 @@ def topic_share(weighted: DataFrame, start: dt.date = WAR_START, end: dt.date =
     g = long.groupBy("region", "wwi_state", "ads_state", "topic").agg(
         F.sum("w").alias("s"), F.count(F.lit(1)).alias("n")
     )
+    # The grouped table is small (regions x 3 x 3 x K) and feeds every cohort:
+    # store it once so the weights are read in a single pass.
+    g = materialize(g, weighted.sparkSession, "topic_share_groups")
 
     def cohort(name, cond=None):
         part = g if cond is None else g.filter(cond)

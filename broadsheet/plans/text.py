@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from broadsheet.operators import text as tx
 from broadsheet.operators import topics as tp
 from broadsheet.plans import inputs
+from broadsheet.session import materialize
 from broadsheet.sources import word_lists as wl
 from broadsheet.sources.topic_files import read_topic_keys
 
 
 def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tx.tokenize(inputs.clean(spark, tables_dir))
+    """Article tokens, stored once per job: counting jobs read them several times."""
+    return materialize(tx.tokenize(inputs.clean(spark, tables_dir)), spark, "tokens")
 
 
 def _kept_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     stop = wl.stop_words(inputs.word_lists(spark, tables_dir))
-    return tx.remove_stopwords(_tokens(spark, tables_dir), stop)
+    return materialize(tx.remove_stopwords(_tokens(spark, tables_dir), stop), spark, "kept_tokens")
 
 
-def _n_clean(spark: SparkSession, tables_dir: str) -> int:
-    return inputs.clean(spark, tables_dir).count()
 
 
 def tokenize_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,19 +70,19 @@ def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prune_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vocab = tx.build_vocabulary(_kept_tokens(spark, tables_dir))
-    return tx.prune_vocabulary(vocab, _n_clean(spark, tables_dir), 0.0, 8.0)
+    kept = _kept_tokens(spark, tables_dir)
+    return tx.prune_vocabulary(tx.build_vocabulary(kept), kept.count(), 0.0, 8.0)
 
 
 def bag_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = _kept_tokens(spark, tables_dir)
-    pruned = tx.prune_vocabulary(tx.build_vocabulary(kept), _n_clean(spark, tables_dir), 0.0, 8.0)
+    pruned = tx.prune_vocabulary(tx.build_vocabulary(kept), kept.count(), 0.0, 8.0)
     return tx.bag_of_words(kept, pruned)
 
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = _kept_tokens(spark, tables_dir)
-    return tx.tf_idf(kept, tx.term_frequencies(kept), _n_clean(spark, tables_dir), 10)
+    return tx.tf_idf(kept, tx.term_frequencies(kept), kept.count(), 10)
 
 
 def normalize_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

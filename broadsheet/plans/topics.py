@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.operators import topics as tp
 from broadsheet.plans import inputs
-from broadsheet.session import output_dir
+from broadsheet.session import materialize, output_dir
 from broadsheet.sources import delimited
 from broadsheet.sources import word_lists as wl
 
@@ -22,13 +22,20 @@ def _k(spark: SparkSession, tables_dir: str) -> int:
 
 
 def _valid(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
-    clean = clean if clean is not None else inputs.clean(spark, tables_dir)
+    clean = clean if clean is not None else _meta(spark, tables_dir)
     return tp.validate_doc_topics(inputs.doc_topics(spark, tables_dir), clean, _k(spark, tables_dir))
 
 
+def _meta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean-corpus metadata ``(id, region, date, ads, title)``, stored once per job."""
+    meta = inputs.clean(spark, tables_dir).select("id", "region", "date", "ads", "title")
+    return materialize(meta, spark, "clean_meta")
+
+
 def _weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = inputs.clean(spark, tables_dir)
-    return tp.weighted_articles(_valid(spark, tables_dir, clean), clean)
+    """Valid weights with their metadata, stored once per job so analyses read them in one pass."""
+    meta = _meta(spark, tables_dir)
+    return materialize(tp.weighted_articles(_valid(spark, tables_dir, meta), meta), spark, "weighted")
 
 
 def _dominant(spark: SparkSession, tables_dir: str, weighted: DataFrame | None = None) -> DataFrame:
@@ -114,9 +121,9 @@ def most_distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def representative_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = inputs.clean(spark, tables_dir)
-    weighted = tp.weighted_articles(_valid(spark, tables_dir, clean), clean)
-    return tp.representative_documents(_dominant(spark, tables_dir, weighted), clean, 1)
+    meta = _meta(spark, tables_dir)
+    weighted = materialize(tp.weighted_articles(_valid(spark, tables_dir, meta), meta), spark, "weighted")
+    return tp.representative_documents(_dominant(spark, tables_dir, weighted), meta, 1)
 
 
 def top_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,9 +166,9 @@ def topic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def period_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = inputs.clean(spark, tables_dir)
-    weighted = tp.weighted_articles(_valid(spark, tables_dir, clean), clean)
-    return tp.period_coverage(clean, tp.mean_topic_weight(weighted, "year"))
+    meta = _meta(spark, tables_dir)
+    weighted = materialize(tp.weighted_articles(_valid(spark, tables_dir, meta), meta), spark, "weighted")
+    return tp.period_coverage(meta, tp.mean_topic_weight(weighted, "year"))
 
 
 def keyword_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +185,7 @@ def label_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_noise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = inputs.clean(spark, tables_dir)
+    clean = materialize(inputs.clean(spark, tables_dir), spark, "clean")
     noise = tp.noise_topics(wl.topic_labels(inputs.word_lists(spark, tables_dir)))
     return tp.drop_noise_documents(clean, _valid(spark, tables_dir, clean), noise)
 
