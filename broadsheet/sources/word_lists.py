@@ -119,7 +119,7 @@ def phrase_rules(lines: DataFrame) -> DataFrame:
     The replacement is the text after a tab, else the words joined by ``_``.
     Of two rules with the same words the earlier line wins.
     """
-    entries = read_word_lists(lines).filter(F.col("list") == "phrases")
+    entries = read_word_lists(lines.filter(F.col("list") == "phrases"))
     words = F.filter(F.split("term", " "), lambda w: w != "")
     rules = entries.select("line_no", words.alias("words"), F.col("value").alias("given"))
     rules = rules.withColumn("key", F.array_join("words", " "))
@@ -132,7 +132,7 @@ def phrase_rules(lines: DataFrame) -> DataFrame:
 
 def dictionary(lines: DataFrame) -> DataFrame:
     """Spelling dictionary ``(term, count)``, terms lower-cased; a repeated term keeps its largest count."""
-    entries = read_word_lists(lines).filter(F.col("list") == "dictionary")
+    entries = read_word_lists(lines.filter(F.col("list") == "dictionary"))
     return (
         entries.filter(F.col("term").isNotNull() & (F.col("term") != ""))
         .groupBy(F.lower("term").alias("term"))
@@ -142,7 +142,7 @@ def dictionary(lines: DataFrame) -> DataFrame:
 
 def lexicon(lines: DataFrame) -> DataFrame:
     """Sentiment lexicon ``(word, polarity, subjectivity)``; a repeated word keeps its first line."""
-    entries = read_word_lists(lines).filter(F.col("list") == "lexicon")
+    entries = read_word_lists(lines.filter(F.col("list") == "lexicon"))
     entries = entries.select(
         "line_no", F.lower("term").alias("word"),
         F.col("number").alias("polarity"), F.col("number2").alias("subjectivity"),
@@ -152,7 +152,7 @@ def lexicon(lines: DataFrame) -> DataFrame:
 
 def term_forms(lines: DataFrame) -> DataFrame:
     """Term-to-form mapping ``(term, form, pos)``; a repeated term keeps its first line."""
-    entries = read_word_lists(lines).filter(F.col("list") == "term_forms")
+    entries = read_word_lists(lines.filter(F.col("list") == "term_forms"))
     entries = entries.select(
         "line_no", F.lower("term").alias("term"),
         F.col("value").alias("form"), F.col("value2").alias("pos"),
@@ -162,7 +162,7 @@ def term_forms(lines: DataFrame) -> DataFrame:
 
 def topic_labels(lines: DataFrame) -> DataFrame:
     """Hand-written topic names ``(topic, label)``; a repeated topic keeps its first line."""
-    entries = read_word_lists(lines).filter(F.col("list") == "topic_labels")
+    entries = read_word_lists(lines.filter(F.col("list") == "topic_labels"))
     entries = entries.select(
         "line_no", F.col("number").cast("int").alias("topic"),
         trim_space("value").alias("label"),
