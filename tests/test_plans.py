@@ -116,3 +116,78 @@ def test_cohorts_hold_only_their_members(spark, sf0001):
     clean = inputs.clean(spark, sf0001)
     assert co.cohort_violations(written, clean).count() == 0
     assert written.filter(F.col("cohort") == "unknown").count() == 0
+
+
+def test_phrase_merging_equals_a_sequential_scan(spark, sf0001):
+    import regex
+
+    from broadsheet.sources import word_lists as wl
+
+    rules = wl.phrase_rules(inputs.word_lists(spark, sf0001)).collect()
+    table = {tuple(r.words): r.replacement for r in rules}
+    longest = max(len(k) for k in table)
+    clean = inputs.clean(spark, sf0001)
+    got = {r.id: r.tokens for r in text.merge_phrases(spark, sf0001).collect()}
+    for r in clean.collect():
+        words = regex.findall(r"[\p{L}']+", ((r.title or "") + " " + r.content).lower())
+        out, i = [], 0
+        while i < len(words):
+            for n in range(min(longest, len(words) - i), 1, -1):
+                if tuple(words[i:i + n]) in table:
+                    out.append(table[tuple(words[i:i + n])])
+                    i += n
+                    break
+            else:
+                out.append(table.get((words[i],), words[i]))
+                i += 1
+        assert got[r.id] == out
+
+
+def test_word_break_repairs_equal_brute_force(spark):
+    dictionary = spark.createDataFrame(
+        [("the", 100), ("house", 9), ("of", 80), ("fire", 7), ("brigade", 3), ("in", 60)], "term string, count long"
+    )
+    # Made-up OCR output with run-together and broken words.
+    docs = spark.createDataFrame([(1, ["thehouse", "bri", "gade", "ofthe", "fire"]), (2, ["fi", "re", "in"])],
+                                 "id long, tokens array<string>")
+    got = {(r.kind, r.source): r.repaired for r in tx.repair_word_breaks(docs, dictionary).collect()}
+    terms = {"the": 100, "house": 9, "of": 80, "fire": 7, "brigade": 3, "in": 60}
+    want = {}
+    tokens = [t for row in ([("thehouse", "bri", "gade", "ofthe", "fire")], [("fi", "re", "in")]) for t in row[0]]
+    for tok in set(tokens) - set(terms):
+        best = None
+        for cut in range(1, len(tok)):
+            a, b = tok[:cut], tok[cut:]
+            if a in terms and b in terms:
+                key = (-min(terms[a], terms[b]), cut)
+                if best is None or key < best[0]:
+                    best = (key, f"{a} {b}")
+        if best:
+            want[("split", tok)] = best[1]
+    for seq in (["thehouse", "bri", "gade", "ofthe", "fire"], ["fi", "re", "in"]):
+        for a, b in zip(seq, seq[1:]):
+            if (a not in terms or b not in terms) and a + b in terms:
+                want[("join", f"{a} {b}")] = a + b
+    assert got == want
+
+
+def test_matrices_hold_the_series(spark, sf0001):
+    matrix = {r.topic: r.asDict() for r in topics.topic_year_matrix(spark, sf0001).collect()}
+    for r in topics.mean_topic_weight(spark, sf0001).collect():
+        assert matrix[r.topic][r.period] == r.weight
+    shares = {r.topic: r.asDict() for r in topics.region_share_matrix(spark, sf0001).collect()}
+    regions = [r for r in topics.topic_share(spark, sf0001).collect()
+               if not r.cohort.startswith("others:") and r.cohort not in ("all", "wwi", "wwi_others", "ads", "ads_others")]
+    for r in regions:
+        assert shares[r.topic][r.cohort] == r.share
+
+
+def test_sweep_laws(spark, sf0001):
+    from broadsheet.plans import modeling
+
+    rows = modeling.sweep_topic_count(spark, sf0001).collect()
+    assert [r.k for r in sorted(rows, key=lambda r: r.k)] == list(range(10, 100, 5))
+    assert sum(r.best for r in rows) == 1
+    assert all(-1.0 <= r.coherence <= 1.0 for r in rows)
+    best = max(rows, key=lambda r: (r.coherence, -r.k))
+    assert best.best
