@@ -19,7 +19,7 @@ from broadsheet.operators import similarity as sm
 from broadsheet.operators import text as tx
 from broadsheet.operators import topics as tp
 from broadsheet.plans import inputs
-from broadsheet.session import output_dir
+from broadsheet.session import materialize, output_dir
 from broadsheet.sources import word_lists as wl
 from broadsheet.sources.text_files import text_documents
 from broadsheet.sources.topic_files import read_topic_keys
@@ -42,6 +42,11 @@ class FittedModel:
     def infer(self, spark: SparkSession, articles: DataFrame) -> DataFrame:
         return md.infer(self.model, self.vectors(spark, articles))
 
+    def infer_training(self, spark: SparkSession) -> DataFrame:
+        """Topic weights of the training articles from their stored prepared text."""
+        tokens = spark.read.parquet(f"{self.path}/tokens")
+        return md.infer(self.model, md.count_vectors(tokens, self.terms))
+
 
 def fit_model(
     spark: SparkSession, training: DataFrame, word_lists: DataFrame, k: int, name: str,
@@ -177,9 +182,10 @@ def refit_without_noise(spark: SparkSession, tables_dir: str, k: int = 200) -> D
 
 def rising_falling_topics(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """From raw articles to the topics whose yearly activity varied most, fitting on the way."""
-    clean = inputs.clean(spark, tables_dir)
+    clean = materialize(inputs.clean(spark, tables_dir), spark, "clean")
     fitted, keys = fit_model(spark, clean, inputs.word_lists(spark, tables_dir), k, "rising_falling_topics")
-    theta = fitted.infer(spark, clean)
+    # Every clean article is a training article, so its prepared text is already stored.
+    theta = fitted.infer_training(spark)
     valid = md.dominant_of(theta)
     weighted = tp.weighted_articles(valid, clean)
     means = tp.mean_topic_weight(weighted, "year")
