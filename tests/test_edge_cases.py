@@ -260,3 +260,15 @@ def test_topic_matrix_file(spark, tmp_path):
     path.write_text("#doc name topic proportion\n0\t11\t0.25\t0.75\n1\t12\t0.5\t0.5\n")
     rows = read_topic_matrix(spark, str(path), 2).orderBy("id").collect()
     assert [(r.id, r.theta) for r in rows] == [("11", [0.25, 0.75]), ("12", [0.5, 0.5])]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.randoms(use_true_random=False), st.integers(1, 9))
+def test_cleaning_ignores_row_order_and_partitioning(spark, odd_dir, rnd, parts):
+    raw_rows = spark.read.parquet(f"{odd_dir}/articles_raw.parquet").collect()
+    regions = directory.publisher_regions(spark.read.parquet(f"{odd_dir}/directory_pages.parquet"))
+    baseline = sorted(cl.clean_corpus(spark.createDataFrame(raw_rows, rl.RAW_SCHEMA), regions).collect())
+    shuffled = list(raw_rows)
+    rnd.shuffle(shuffled)
+    df = spark.createDataFrame(shuffled, rl.RAW_SCHEMA).repartition(parts)
+    assert sorted(cl.clean_corpus(df, regions).collect()) == baseline
