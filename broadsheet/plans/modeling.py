@@ -1,4 +1,4 @@
-"""Jobs that fit, store, apply and judge topic models.
+"""Jobs that fit, store, apply and assess topic models.
 
 A fit stores, under one folder: the text chain's settings, its frozen
 vocabulary, the MLlib model and the topic keys.  Inference replays the

@@ -49,7 +49,7 @@ def odd(odd_dir):
 
 
 @pytest.mark.parametrize("plan,sql,name", PARAMS)
-def test_matches_reference_sql(spark, small, plan, sql, name):
+def test_matches_duckdb_statement(spark, small, plan, sql, name):
     tables, con = small
     compare(getattr(plan, name)(spark, tables), con, getattr(sql, name.upper()))
 
@@ -59,6 +59,6 @@ ODD = ["clean_corpus", "cleaning_report", "null_profile", "duplicate_keys", "val
 
 
 @pytest.mark.parametrize("plan,sql,name", [p for p in PARAMS if p.values[2] in ODD])
-def test_matches_reference_sql_on_odd_rows(spark, odd, plan, sql, name):
+def test_matches_duckdb_statement_on_odd_rows(spark, odd, plan, sql, name):
     tables, con = odd
     compare(getattr(plan, name)(spark, tables), con, getattr(sql, name.upper()))

@@ -221,6 +221,7 @@ def test_raw_line_parsing(spark):
 
 
 def test_directory_table(spark):
+    # A made-up directory page: a summary table, the listing with one blank row, and a second listing.
     html = ("<table class='table summary'><tr><td>x</td></tr></table>"
             "<table class=\"table datatable\"><tr><th>Title</th></tr>"
             "<tr><td> <a href='/a'>A &amp; B</a>\n </td><td>R</td><td>1</td><td>2</td></tr>"

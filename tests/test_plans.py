@@ -61,6 +61,7 @@ def _lev(a: str, b: str) -> int:
 
 
 def test_spelling_equals_brute_force(spark):
+    # A made-up dictionary and OCR-damaged vocabulary.
     dictionary = [("the", 100), ("they", 20), ("then", 30), ("house", 5), ("horse", 9), ("a", 50), ("cat", 4)]
     vocab = [("tbe", 3), ("thev", 2), ("hoase", 1), ("xyzzyq", 1), ("teh", 2), ("ca", 1), ("the", 9), ("b", 1)]
     d = spark.createDataFrame(dictionary, "term string, count long")
