@@ -119,8 +119,17 @@ def phrase_rules(lines: DataFrame) -> DataFrame:
     The replacement is the text after a tab, else the words joined by ``_``.
     Of two rules with the same words the earlier line wins.
     """
-    entries = read_word_lists(lines.filter(F.col("list") == "phrases"))
-    words = F.filter(F.split("term", " "), lambda w: w != "")
+    t = F.col("_t")
+    tab = F.instr(t, "\t")
+    phrase = F.when(tab > 0, F.substring_index(t, "\t", 1)).otherwise(t)
+    given = F.when(tab > 0, F.expr("substr(_t, instr(_t, '\t') + 1)"))
+    entries = (
+        lines.filter(F.col("list") == "phrases")
+        .select("line_no", trim_space("line").alias("_t"))
+        .filter(F.col("_t") != "")
+        .select("line_no", F.lower(trim_space(phrase)).alias("term"), given.alias("value"))
+    )
+    words = F.filter(F.split("term", r"\s+"), lambda w: w != "")
     rules = entries.select("line_no", words.alias("words"), F.col("value").alias("given"))
     rules = rules.withColumn("key", F.array_join("words", " "))
     rules = _first_by_line(rules, "key")
