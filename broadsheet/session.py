@@ -46,6 +46,34 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Scratch:
+    """The tables one run of a job stores in the shared folder while it works.
+
+    ``drop`` deletes tables that this object wrote, once nothing reads them
+    any more; what the returned result still reads stays.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark = spark
+        self.path = output_dir(spark, job)
+        self.stored: dict[int, str] = {}
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as Parquet, cutting its lineage, and read it back."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        df.write.option("compression", "zstd").parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.stored[id(table)] = path
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete stored tables that are no longer needed."""
+        context = self.spark.sparkContext
+        for table in tables:
+            path = context._jvm.org.apache.hadoop.fs.Path(self.stored.pop(id(table)))
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one archive table, stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
