@@ -26,6 +26,7 @@ sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -69,14 +70,14 @@ def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     that several of them share; single occurrences are not worth a row.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, values in slices(batch):
                 shingles, counts = np.unique(np.concatenate(shingle_sets(values)), return_counts=True)
                 often = counts >= 3
                 yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
 
-    top = texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT_LIMIT).toPandas()
+    top = texts.select("text").mapInArrow(tally, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT_LIMIT).toPandas()
     shingles = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingles)
     return shingles[order], top["n"].to_numpy(np.int64)[order]
@@ -191,6 +192,19 @@ def verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return with_both(near, "text").mapInArrow(similar, "a long, b long")
 
 
+def open_lists(lists: DataFrame, early: str) -> DataFrame:
+    """The rows of lists in which different groups may still link.
+
+    Adds ``members``, a hash of the list's members, their number ``n`` and
+    ``pairs``, a bound on the pairs to compare.
+    """
+    hashes = [F.bit_xor(F.xxhash64("node", F.lit(salt))).alias(f"hash{salt}") for salt in (0, 1)]
+    groups = lists.groupBy("key", "root").agg(F.count("*").alias("n"), F.count_if(F.expr(early)).alias("early"), *hashes)
+    bound = F.sum("n") * F.sum("early") - F.sum(F.col("n") * F.col("early"))
+    groups = groups.groupBy("key").agg(F.sum("n").alias("n"), bound.alias("pairs"), F.bit_xor("hash0").alias("hash0"), F.bit_xor("hash1").alias("hash1"))
+    return lists.join(groups.filter("pairs > 0").select("key", "n", "pairs", F.xxhash64("n", "hash0", "hash1").alias("members")), "key")
+
+
 def link_sets(lists: DataFrame, members: DataFrame, percent: int, scratch: Scratch) -> DataFrame | None:
     """Groups of linked sets as rows ``node, root``.
 
@@ -209,18 +223,17 @@ def link_sets(lists: DataFrame, members: DataFrame, percent: int, scratch: Scrat
         f" and {100 + percent} * ({differing}) <= {100 - percent} * (size_a + size_b)"
     )
     columns = ["node", "size", "place", "root", "sketch"]
-    while True:
-        groups = lists.groupBy("key", "root").agg(F.count("*").alias("n"), F.count_if(F.expr(early)).alias("early"))
-        groups = groups.groupBy("key").agg(F.sum("n").alias("n"), (F.sum("n") * F.sum("early") - F.sum(F.col("n") * F.col("early"))).alias("pairs")).filter("pairs > 0")
-        unfinished = scratch.store(lists.join(groups.select("key"), "key"))
-        rows, pairs = groups.agg(F.sum("n"), F.sum("pairs")).first()
+    for scan in count():
+        # near copies share many lists with the same members: one of these does for all
+        unfinished = scratch.store(open_lists(lists, early).select("members", *columns).groupBy("members", "node").agg(F.min("place").alias("place"), *(F.any_value(name).alias(name) for name in ("size", "root", "sketch"))).withColumnRenamed("members", "key"))
+        rows, pairs = open_lists(unfinished, early).select("key", "n", "pairs").distinct().agg(F.sum("n"), F.sum("pairs")).first()
         if not rows:
             return roots
         one = unfinished.select("key", *(F.col(name).alias(f"{name}_a") for name in columns))
         if last := pairs <= rows or (roots is not None and merged < WORTH_A_SCAN * rows):
             others = unfinished.filter(early).select("key", *(F.col(name).alias(f"{name}_b") for name in columns))
         else:
-            leader = F.max_by(F.struct(*columns), F.struct(F.expr(early), "size", "node"))
+            leader = F.max_by(F.struct(*columns), F.struct(F.expr(early), F.xxhash64("node", F.lit(scan))))
             others = unfinished.groupBy("key").agg(leader.alias("leader")).select("key", *(F.col(f"leader.{name}").alias(f"{name}_b") for name in columns))
         met = one.join(others, (one.key == others.key) & possible)
         found = verified(met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct(), members, percent)
