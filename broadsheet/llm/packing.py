@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,12 @@ class WordTokenizer:
             yield b"".join(map(self.words.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which remembers words from task to task."""
+    return WordTokenizer(path)
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str, size: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """Cut each document's token ids into pieces of at most ``size``.
 
@@ -75,7 +82,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, size: int = 4096, en
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
