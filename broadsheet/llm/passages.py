@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from broadsheet.llm.words import KEY, SpanHashes, hash_words, keyed_texts, mix, sequence_hashes, slices
 from broadsheet.session import Scratch
 
-ANCHOR_WORDS = 12
+ANCHOR_WORDS = 8
 
 
 def path_segments(documents: DataFrame, window: int) -> DataFrame:
@@ -93,7 +93,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     anchors = segments.groupBy("anchor").agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high")).filter("n > 1")
     repeated = segments.join(anchors, "anchor").select(*KEY, F.struct("first", "last", (F.col("low") != F.col("high")).alias("branching")).alias("path"))
     texts = keyed.join(repeated.groupBy(*KEY).agg(F.collect_set("path").alias("paths")), KEY, "left")
-    windows = branch_windows(texts.filter(F.exists("paths", lambda path: path.branching)).select(*KEY, "text", "paths"), window)
+    # the same columns as below, so that Spark shuffles the texts once for both
+    windows = branch_windows(texts.filter(F.exists("paths", lambda path: path.branching)).select(*KEY, "text", "no_id", "paths"), window)
     shared = windows.groupBy("hash", "hash2").count().filter("count > 1").drop("count")
     found = windows.join(shared, ["hash", "hash2"]).groupBy(*KEY).agg(F.collect_set("first").alias("windows"))
     judged = texts.join(found, KEY, "left").select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "text", "paths", "windows")
