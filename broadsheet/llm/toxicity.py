@@ -52,6 +52,15 @@ def telling_terms(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
     return [term for _, term in sorted(scores)[:TERMS]]
 
 
+def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents of a task hold each term."""
+    counts = np.zeros(TERMS, np.int64)
+    for batch in batches:
+        counts += np.bincount(batch.column("terms").flatten().to_numpy(zero_copy_only=False), minlength=TERMS)
+    found = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], names=["term", "n"])
+
+
 class ExampleIndex:
     """Block-max inverted index of labelled TF-IDF vectors."""
 
@@ -133,8 +142,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | Non
     counted = scratch.store(texts.mapInArrow(count_terms, "doc_id long, text_hash long, no_id boolean, terms array<int>, counts array<int>"))
     total = counted.count()
     rarity = np.full(len(terms), np.log(1 + total))
-    for row in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        rarity[row.term] = np.log((1 + total) / row["count"])
+    for row in counted.select("terms").mapInArrow(document_counts, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
+        rarity[row.term] = np.log((1 + total) / row.n)
 
     def vector(own_terms: list[int], counts: list[int]) -> dict[int, float]:
         weights = {term: (1 + np.log(count)) * rarity[term] for term, count in zip(own_terms, counts, strict=True)}
