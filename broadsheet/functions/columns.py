@@ -6,6 +6,8 @@ expressions, so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -92,6 +94,11 @@ def minmax_scaled(x: Column, lo: Column, hi: Column) -> Column:
     return F.when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo))
 
 
+def divergence(terms: Column) -> Column:
+    """Half the summed terms of a Jensen-Shannon divergence, kept within [0, ln 2] despite rounding."""
+    return F.greatest(F.lit(0.0), F.least(F.lit(math.log(2)), terms / 2.0))
+
+
 def js_divergence(p: Column | str, q: Column | str) -> Column:
     """Jensen-Shannon divergence of two distributions, natural log, no root.
 
@@ -105,4 +112,4 @@ def js_divergence(p: Column | str, q: Column | str) -> Column:
         return left + right
 
     parts = F.zip_with(col_of(p), col_of(q), term)
-    return F.aggregate(parts, F.lit(0.0), lambda acc, x: acc + x) / 2.0
+    return divergence(F.aggregate(parts, F.lit(0.0), lambda acc, x: acc + x))

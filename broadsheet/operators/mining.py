@@ -22,20 +22,22 @@ def topic_correlation(series: DataFrame) -> DataFrame:
     """
     per_topic = Window.partitionBy("topic")
     centred = series.select(
-        "period", "topic", (F.col("weight") - F.avg("weight").over(per_topic)).alias("d")
+        "period", "topic", (F.col("weight") - F.avg("weight").over(per_topic)).alias("d"),
+        (F.min("weight").over(per_topic) < F.max("weight").over(per_topic)).alias("varies"),
     )
-    a = centred.select("period", F.col("topic").alias("topic_a"), F.col("d").alias("da"))
-    b = centred.select("period", F.col("topic").alias("topic_b"), F.col("d").alias("db"))
+    a = centred.select("period", F.col("topic").alias("topic_a"), F.col("d").alias("da"), F.col("varies").alias("va"))
+    b = centred.select("period", F.col("topic").alias("topic_b"), F.col("d").alias("db"), F.col("varies").alias("vb"))
     j = a.join(b, "period").filter(F.col("topic_a") < F.col("topic_b"))
     agg = j.groupBy("topic_a", "topic_b").agg(
         F.sum(F.col("da") * F.col("db")).alias("sab"),
         F.sum(F.col("da") * F.col("da")).alias("saa"),
         F.sum(F.col("db") * F.col("db")).alias("sbb"),
         F.count(F.lit(1)).alias("n_periods"),
+        F.bool_and(F.col("va") & F.col("vb")).alias("vary"),
     )
     denom = F.sqrt(F.col("saa") * F.col("sbb"))
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sab") / denom))
-    corr = F.when((F.col("n_periods") >= 2) & (denom > 0), clamped)
+    corr = F.when((F.col("n_periods") >= 2) & F.col("vary") & (denom > 0), clamped)
     return agg.select("topic_a", "topic_b", corr.alias("corr"), "n_periods")
 
 
@@ -88,10 +90,11 @@ def regress_topics(points: DataFrame) -> DataFrame:
         F.count_if(~train).alias("test_months"),
         F.var_pop(F.when(train, F.col("x"))).alias("vx"),
         F.covar_pop(F.when(train, F.col("x")), F.when(train, F.col("y"))).alias("cxy"),
+        (F.min(F.when(train, F.col("x"))) < F.max(F.when(train, F.col("x")))).alias("varies"),
         F.avg(F.when(train, F.col("x"))).alias("mx"),
         F.avg(F.when(train, F.col("y"))).alias("my"),
     )
-    ok = (F.col("train_months") >= 2) & (F.col("vx") > 0)
+    ok = (F.col("train_months") >= 2) & F.col("varies") & (F.col("vx") > 0)
     fit = fit.select(
         "sign", "rank", "topic_a", "topic_b", "train_months", "test_months",
         F.when(ok, F.col("cxy") / F.col("vx")).alias("slope"),
@@ -107,11 +110,12 @@ def regress_topics(points: DataFrame) -> DataFrame:
         F.sum(F.when(train, err)).alias("sse_tr"), F.sum(F.when(train, dev)).alias("sst_tr"),
         F.sum(F.when(~train, err)).alias("sse_te"), F.sum(F.when(~train, dev)).alias("sst_te"),
         F.avg(F.when(~train, err)).alias("test_mse"),
+        *((F.min(F.when(own, F.col("y"))) < F.max(F.when(own, F.col("y")))).alias(name) for own, name in ((train, "vary_tr"), (~train, "vary_te"))),
     )
     out = fit.join(stats, ["sign", "rank"], "left")
     has_fit = F.col("slope").isNotNull()
-    r2_tr = F.when(has_fit & (F.col("sst_tr") > 0), 1.0 - F.col("sse_tr") / F.col("sst_tr"))
-    r2_te = F.when(has_fit & (F.col("test_months") >= 2) & (F.col("sst_te") > 0), 1.0 - F.col("sse_te") / F.col("sst_te"))
+    r2_tr = F.when(has_fit & F.col("vary_tr") & (F.col("sst_tr") > 0), 1.0 - F.col("sse_tr") / F.col("sst_tr"))
+    r2_te = F.when(has_fit & (F.col("test_months") >= 2) & F.col("vary_te") & (F.col("sst_te") > 0), 1.0 - F.col("sse_te") / F.col("sst_te"))
     return out.select(
         "sign", "rank", "topic_a", "topic_b", "slope", "intercept",
         r2_tr.alias("train_r2"), F.when(has_fit, F.col("test_mse")).alias("test_mse"), r2_te.alias("test_r2"),

@@ -28,7 +28,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.functions.columns import argmax, js_divergence, unit_hash
+from broadsheet.functions.columns import argmax, divergence, js_divergence, unit_hash
 from broadsheet.session import materialize
 
 MAX_DISTANCE = math.sqrt(math.log(2.0))
@@ -209,4 +209,4 @@ def region_divergence(region_shares: DataFrame) -> DataFrame:
     term = F.when(F.col("p") > 0, F.col("p") * F.log(F.col("p") / m)).otherwise(0.0) + F.when(
         F.col("q") > 0, F.col("q") * F.log(F.col("q") / m)
     ).otherwise(0.0)
-    return j.groupBy("region_a", "region_b").agg((F.sum(term) / 2.0).alias("js"))
+    return j.groupBy("region_a", "region_b").agg(divergence(F.sum(term)).alias("js"))

@@ -24,12 +24,6 @@ TOKEN_PATTERN = r"\p{L}[\p{L}\p{P}]+\p{L}"
 WORD_PATTERN = r"[\p{L}']+"
 _NON_WORD = r"[^\p{L}']+"
 
-# Largest rule list that is compiled into one expression.
-MAX_PHRASE_RULES = 50000
-
-# Largest stop list applied inside the row.
-MAX_STOP_WORDS = 100000
-
 
 def article_text(clean: DataFrame) -> F.Column:
     """Lower-cased title, one space, content; a null title counts as empty."""
@@ -46,12 +40,10 @@ def tokenize(df: DataFrame, text: F.Column | None = None, pattern: str = TOKEN_P
 def remove_stopwords(tokens: DataFrame, stop: DataFrame) -> DataFrame:
     """Drop stop words from ``tokens``, keeping order and repeats.
 
-    The stop list is a bounded word list; it is applied inside the row by
+    The stop list is applied inside the row by
     Spark's ``StopWordsRemover`` (a hash-set lookup per token).
     """
-    words = [r["term"] for r in stop.select("term").distinct().limit(MAX_STOP_WORDS + 1).collect()]
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError("stop list too large to apply inside the row")
+    words = [r["term"] for r in stop.select("term").distinct().collect()]
     remover = StopWordsRemover(inputCol="tokens", outputCol="_kept", stopWords=words, caseSensitive=True)
     out = remover.transform(tokens.select("id", "tokens"))
     return out.select("id", F.col("_kept").alias("tokens"), F.size("_kept").cast("int").alias("n_tokens"))
@@ -71,8 +63,6 @@ def merge_phrases(df: DataFrame, rules: DataFrame, text: F.Column | None = None)
     phrases are then mapped to their replacement.
     """
     rows = rules.select("words", "replacement").collect()
-    if len(rows) > MAX_PHRASE_RULES:
-        raise ValueError("too many phrase rules to compile into one expression")
     usable = [
         (list(r["words"]), r["replacement"])
         for r in rows
@@ -351,7 +341,7 @@ def correct_spelling(vocab: DataFrame, dictionary: DataFrame, max_edit: int = 2)
         (F.col("distance") >= 0) & (F.col("distance") <= max_edit)
     )
     best = cand.groupBy("token").agg(
-        F.min(F.struct("distance", (-F.col("count")).alias("neg"), "term")).alias("b")
+        F.min(F.struct("distance", (-F.coalesce("count", F.lit(-1))).alias("neg"), "term")).alias("b")
     )
     out = unknown.join(best, "token", "left")
     return out.select(

@@ -321,7 +321,7 @@ def event_topics(means: DataFrame, shares: DataFrame, start: int = 1899, end: in
     event = means.filter(years.between(start, end)).groupBy("topic").agg(F.avg("weight").alias("event"))
     base = shares.filter(F.col("cohort") == "all").select("topic", F.col("share").alias("baseline"))
     j = event.join(base, "topic").withColumn(
-        "score", (F.col("event") - F.col("baseline")) / F.col("baseline")
+        "score", F.try_divide(F.col("event") - F.col("baseline"), F.col("baseline"))
     )
     return _ranked(j, "score", n).select("rank", "topic", "event", "baseline", "score")
 

@@ -157,7 +157,7 @@ def build_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = text.select("id", delimited.one_line(F.col("title")).alias("title"),
                        delimited.one_line(F.col("content")).alias("content"))
     delimited.write_lines(text, f"{out}/text", "\t", ["id"])
-    meta.orderBy("id").write.mode("overwrite").option("header", "false").csv(f"{out}/meta")
+    delimited.write_table(meta.orderBy("id"), f"{out}/meta", compression=None)
     n = sample.count()
     for part in ("text", "meta"):
         lines = delimited.count_lines(spark, f"{out}/{part}")

@@ -130,7 +130,7 @@ def topic_coherence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.coherence_cv(_clean_tokens(spark, tables_dir), words)
 
 
-def sweep_topic_count(spark: SparkSession, tables_dir: str, ks=tuple(range(10, 100, 5)), max_iter: int = 10) -> DataFrame:
+def sweep_topic_count(spark: SparkSession, tables_dir: str, ks=tuple(range(10, 100, 5)), max_iter: int = md.FIT_ITERATIONS) -> DataFrame:
     """One fit per topic count on the same training text; mean C_v of each; best marked."""
     training = _training(spark, tables_dir)
     word_lists = inputs.word_lists(spark, tables_dir)

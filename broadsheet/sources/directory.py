@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +32,9 @@ def html_table_rows(pages: DataFrame, css_class: str = "table datatable") -> Dat
     ``cells`` holds the trimmed, non-empty texts of its ``td`` cells; rows left
     without cells are dropped.  Returns ``(page_id, row, cells)``.
     """
-    cls = css_class.replace(" ", r"\s")
     table = F.regexp_extract(
         "html",
-        rf"(?is)<table\b[^>]*\bclass\s*=\s*[\"']{cls}[\"'][^>]*>(.*?)</table>",
+        rf"(?is)<table\b[^>]*\bclass\s*=\s*[\"'](?-i:{re.escape(css_class)})[\"'][^>]*>(.*?)</table>",
         1,
     )
     rows = F.regexp_extract_all(table, F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr>"), 1)

@@ -67,7 +67,7 @@ def test_planted_topics_are_recovered(spark):
     df = spark.createDataFrame(rows, "id long, truth int, tokens array<string>")
     terms = sorted({w for v in vocabs for w in v})
     vectors = md.count_vectors(df.withColumn("n_tokens", F.size("tokens")), terms)
-    model = md.fit_lda(vectors, 3, seed=1, max_iter=40, subsampling=1.0)
+    model = md.fit_lda(vectors, 3, seed=1, max_iter=40)
     theta = md.infer(model, vectors).join(df.select("id", "truth"), "id").collect()
     votes = {}
     for r in theta:
