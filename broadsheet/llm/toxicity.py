@@ -36,10 +36,17 @@ def terms_of(text: bytes) -> list[bytes]:
 
 
 def telling_terms(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
-    """Terms whose presence depends most on the label."""
-    counts = (Counter(), Counter())
+    """Terms whose presence depends most on the label.
+
+    A term counts once for each word that it follows, so that the words of a
+    text with many copies don't pass for telling ones.
+    """
+    counts, seen = (Counter(), Counter()), (set(), set())
     for text, label in zip(texts, toxic, strict=True):
-        counts[label].update(set(terms_of(text)))
+        own = terms_of(text)
+        new = {pair for pair in zip([b"", *own], own) if pair not in seen[label]}
+        seen[label].update(new)
+        counts[label].update({term for _, term in new})
     n1, n0 = int(toxic.sum()), int((1 - toxic).sum())
     scores = []
     for term in counts[0].keys() | counts[1].keys():
