@@ -225,8 +225,9 @@ def link_sets(lists: DataFrame, members: DataFrame, percent: int, scratch: Scrat
     columns = ["node", "size", "place", "root", "sketch"]
     for scan in count():
         # near copies share many lists with the same members: one of these does for all
-        unfinished = scratch.store(open_lists(lists, early).select("members", *columns).groupBy("members", "node").agg(F.min("place").alias("place"), *(F.any_value(name).alias(name) for name in ("size", "root", "sketch"))).withColumnRenamed("members", "key"))
-        rows, pairs = open_lists(unfinished, early).select("key", "n", "pairs").distinct().agg(F.sum("n"), F.sum("pairs")).first()
+        share = F.max(F.col("pairs") / F.col("n")).alias("pairs")
+        unfinished = scratch.store(open_lists(lists, early).groupBy("members", "node").agg(F.min("place").alias("place"), share, *(F.any_value(name).alias(name) for name in ("size", "root", "sketch"))).withColumnRenamed("members", "key"))
+        rows, pairs = unfinished.agg(F.count("*"), F.sum("pairs")).first()
         if not rows:
             return roots
         one = unfinished.select("key", *(F.col(name).alias(f"{name}_a") for name in columns))
