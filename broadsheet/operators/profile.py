@@ -57,9 +57,8 @@ def duplicate_keys(raw: DataFrame, key: str = "id") -> DataFrame:
 
 
 def _trigrams(s: F.Column) -> F.Column:
-    n = F.length(s)
-    grams = F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.substring(s, i + 1, F.lit(3)))
-    return F.when(n >= 3, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+    # looks ahead at three characters, then moves on by one: a single scan of the text
+    return F.array_distinct(F.regexp_extract_all(s, F.lit("(?s)(?=(...))."), 1))
 
 
 def duplicate_similarity(raw: DataFrame, key: str = "id") -> DataFrame:

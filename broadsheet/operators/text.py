@@ -201,6 +201,22 @@ def learn_phrases(tokens: DataFrame, min_count: int = 5, threshold: float = 100.
     )
 
 
+def apply_pairs(tokens: DataFrame, rules: DataFrame) -> DataFrame:
+    """Where the pairs ``(word1, word2)`` merge, as rows ``(id, pos, word1, word2)``.
+
+    Each article is scanned from left to right, and a merged pair takes both
+    of its words.  So in a run of neighbouring places where pairs could start,
+    every other one does.
+    """
+    size = F.size("tokens")
+    pairs = F.transform(F.sequence(F.lit(1), size - 1), lambda i: F.struct(
+        i.alias("pos"), F.element_at("tokens", i).alias("word1"), F.element_at("tokens", i + 1).alias("word2")))
+    possible = tokens.select("id", F.inline(F.when(size > 1, pairs))).join(rules.select("word1", "word2"), ["word1", "word2"])
+    run = F.col("pos") - F.row_number().over(Window.partitionBy("id").orderBy("pos"))
+    turn = F.row_number().over(Window.partitionBy("id", "_run").orderBy("pos"))
+    return possible.withColumn("_run", run).withColumn("_turn", turn).filter("_turn % 2 = 1").select("id", "pos", "word1", "word2")
+
+
 def ordinal(df: DataFrame, order: list, name: str) -> DataFrame:
     """Number rows from 0 in ``order`` without gathering them in one task.
 
@@ -350,6 +366,21 @@ def correct_spelling(vocab: DataFrame, dictionary: DataFrame, max_edit: int = 2)
     )
 
 
+def apply_corrections(tokens: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``(id, tokens, n_tokens, n_changed)``: tokens replaced by their correction ``(token, correction)``.
+
+    Only the distinct words of an article that have a correction are shuffled.
+    """
+    words = tokens.select("id", F.explode(F.array_distinct("tokens")).alias("token")).join(corrections.select("token", "correction"), "token")
+    changes = words.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("token", "correction"))).alias("_changes"))
+    changed = lambda token: F.try_element_at("_changes", token)
+    applied = F.transform("tokens", lambda token: F.coalesce(changed(token), token))
+    n_changed = F.coalesce(F.size(F.filter("tokens", lambda token: changed(token).isNotNull())), F.lit(0))
+    return tokens.join(changes, "id", "left").select(
+        "id", applied.alias("tokens"), F.size("tokens").cast("int").alias("n_tokens"), n_changed.cast("int").alias("n_changed")
+    )
+
+
 def repair_word_breaks(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Repairs of broken and run-together words found over the distinct vocabulary.
 

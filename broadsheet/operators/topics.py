@@ -58,6 +58,35 @@ def check_doc_topics(doc_topics: DataFrame, clean: DataFrame, k: int) -> DataFra
     return out.select("id", "theta", problem.alias("problem"))
 
 
+#: Why a delivered row of weights can be invalid, in the order in which the reasons are tried.
+WEIGHT_PROBLEMS = ("length", "value", "sum", "orphan", "conflict")
+
+
+def invalid_weights(weights: DataFrame, clean: DataFrame, k: int) -> DataFrame:
+    """The invalid rows ``(source, id, theta, reason, rows)`` of several deliveries.
+
+    ``weights`` is ``(source, id, theta)``; ``rows`` counts identical rows.
+    Two different rows of one id conflict only within their source.
+    """
+    rows = weights.groupBy("source", "id", "theta").agg(F.count(F.lit(1)).alias("rows"))
+    known = clean.select("id", F.lit(True).alias("_known"))
+    orphan = F.when(F.col("_known").isNull(), F.lit("orphan"))
+    checked = rows.join(known, "id", "left").withColumn("reason", F.coalesce(theta_problem(F.col("theta"), k), orphan))
+    rivals = checked.filter("reason is null").groupBy("source", "id").count().filter("count > 1")
+    checked = checked.join(rivals, ["source", "id"], "left")
+    reason = F.coalesce("reason", F.when(F.col("count").isNotNull(), F.lit("conflict")))
+    return checked.select("source", "id", "theta", reason.alias("reason"), "rows").filter("reason is not null")
+
+
+def weight_quality(weights: DataFrame, invalid: DataFrame) -> DataFrame:
+    """``(source, reason, rows, percent)``: invalid rows per delivery, every reason listed."""
+    totals = weights.groupBy("source").agg(F.count(F.lit(1)).alias("_total"))
+    counts = invalid.groupBy("source").agg(*[F.sum(F.when(F.col("reason") == r, F.col("rows"))).alias(r) for r in WEIGHT_PROBLEMS])
+    listed = F.array(*[F.struct(F.lit(r).alias("reason"), F.coalesce(r, F.lit(0)).cast("bigint").alias("rows")) for r in WEIGHT_PROBLEMS])
+    report = totals.join(counts, "source", "left").select("source", "_total", F.inline(listed))
+    return report.select("source", "reason", "rows", (100.0 * F.col("rows") / F.col("_total")).alias("percent"))
+
+
 def validate_doc_topics(doc_topics: DataFrame, clean: DataFrame, k: int) -> DataFrame:
     """Valid weights ``(id, theta, topic, weight)``: one row per id with its dominant topic."""
     ok = check_doc_topics(doc_topics, clean, k).filter(F.col("problem").isNull())
@@ -151,6 +180,45 @@ def topic_share(weighted: DataFrame, start: dt.date = WAR_START, end: dt.date =
     )
 
 
+def cohort_series(weighted: DataFrame, start: dt.date = WAR_START, end: dt.date = WAR_END) -> DataFrame:
+    """Yearly and monthly mean weights of each cohort beside its comparison group.
+
+    Cohorts are ``wwi``, ``ads`` and every known region; each is compared
+    with the articles outside it.  The weights are summed by region, date
+    state, advertisement flag and month in one pass; that table is bounded by
+    the calendar, and all cohorts and years are summed from it.  A side
+    without articles in a period has a null weight; a cohort without articles
+    has no rows.
+    """
+    month = period_key("date", "month").alias("month")
+    long = weighted.filter(F.col("date").isNotNull()).select("region", *_states(start, end), month, F.posexplode("theta").alias("topic", "w"))
+    sums = long.groupBy("region", "wwi_state", "ads_state", "month", "topic").agg(F.sum("w").alias("s"), F.count(F.lit(1)).alias("n"))
+    sums = materialize(sums, weighted.sparkSession, "cohort_series_groups")
+    # as many as the directory page lists
+    regions = [r["region"] for r in sums.filter(F.col("region") != UNKNOWN_REGION).select("region").distinct().collect()]
+
+    def sides(table: DataFrame, cohort: F.Column, inside: F.Column) -> DataFrame:
+        return table.select("*", cohort.alias("cohort")).select("cohort", inside.alias("inside"), "month", "topic", "s", "n")
+
+    per_region = sums.groupBy("region", "month", "topic").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    names = F.array(*[F.lit(r) for r in regions]).cast("array<string>")
+    both = sides(sums, F.lit("wwi"), F.col("wwi_state") == "in").unionByName(sides(sums, F.lit("ads"), F.col("ads_state")))
+    both = both.unionByName(sides(per_region, F.explode(names), F.col("region") == F.col("cohort"))).filter("inside is not null")
+    grains = F.array(
+        F.struct(F.lit("year").alias("grain"), F.split_part("month", F.lit("-"), F.lit(1)).alias("period")),
+        F.struct(F.lit("month").alias("grain"), F.col("month").alias("period")),
+    )
+    both = both.select("cohort", "inside", "topic", "s", "n", F.inline(grains))
+    totals = [F.sum(F.when(F.col("inside") == side, F.col(c))).alias(f"{c}_{name}") for side, name in ((True, "in"), (False, "out")) for c in "sn"]
+    series = both.groupBy("cohort", "grain", "period", "topic").agg(*totals)
+    series = series.join(both.filter("inside").select("cohort").distinct(), "cohort", "left_semi")
+    return series.select(
+        "cohort", "grain", "period", F.col("topic").cast("int").alias("topic"),
+        (F.col("s_in") / F.col("n_in")).alias("weight"), F.coalesce("n_in", F.lit(0)).cast("bigint").alias("articles"),
+        (F.col("s_out") / F.col("n_out")).alias("others_weight"), F.coalesce("n_out", F.lit(0)).cast("bigint").alias("others_articles"),
+    )
+
+
 def dominant_counts(dominant: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Articles per period (and ``by`` groups) and dominant topic; null periods left out."""
     return dominant.filter(F.col("period").isNotNull()).groupBy(*by, "period", "topic").agg(

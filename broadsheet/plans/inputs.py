@@ -2,7 +2,8 @@
 
 A tables folder holds one Parquet table per input: ``articles_raw``,
 ``directory_pages``, ``doc_topics``, ``topic_keys``, ``word_lists``,
-``tsv_lines`` and ``query_texts``.
+``tsv_lines`` and ``query_texts``, and for some jobs ``topic_matrix_lines``
+and ``protected_words``.
 """
 
 from __future__ import annotations
@@ -48,3 +49,11 @@ def tsv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def query_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "query_texts")
+
+
+def topic_matrix_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load(spark, tables_dir, "topic_matrix_lines")
+
+
+def protected_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load(spark, tables_dir, "protected_words")

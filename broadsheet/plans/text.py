@@ -54,6 +54,25 @@ def learn_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.learn_phrases(_tokens(spark, tables_dir), 5, 100.0)
 
 
+def phrase_rules_from_learned_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned pairs as phrase rules, with how often each merges; the rules are also stored as word-list lines."""
+    tokens = _tokens(spark, tables_dir)
+    learned = materialize(tx.learn_phrases(tokens, 5, 100.0), spark, "learned_phrases")
+    used = tx.apply_pairs(tokens, learned).groupBy("word1", "word2").agg(
+        F.count(F.lit(1)).alias("merged"), F.count_distinct("id").alias("articles")
+    )
+    rules = materialize(learned.join(used, ["word1", "word2"], "left").select(
+        F.concat_ws(" ", "word1", "word2").alias("phrase"), F.concat_ws("_", "word1", "word2").alias("replacement"),
+        "freq", "score", F.coalesce("merged", F.lit(0)).alias("merged"), F.coalesce("articles", F.lit(0)).alias("articles"),
+    ), spark, "phrase_rules")
+    lines = rules.select(
+        F.lit("phrases").alias("list"), F.monotonically_increasing_id().alias("line_no"),
+        F.concat_ws("\t", "phrase", "replacement").alias("line"),
+    )
+    materialize(lines, spark, "phrase_rule_lines")
+    return rules
+
+
 def build_phrase_list(spark: SparkSession, tables_dir: str, min_freq: int = 100) -> DataFrame:
     """Bigram count lists appended, frequent pairs kept, most frequent first."""
     counts = wl.bigram_counts(inputs.word_lists(spark, tables_dir)).filter(F.col("freq") >= min_freq)
@@ -94,13 +113,23 @@ def ocr_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.ocr_quality(_tokens(spark, tables_dir), wl.dictionary(inputs.word_lists(spark, tables_dir)))
 
 
-def correct_spelling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vocab = tx.unigram_counts(_tokens(spark, tables_dir)).select(
-        F.col("w").alias("token"), F.col("n").alias("occurrences")
-    )
+def _corrections(spark: SparkSession, tables_dir: str, tokens: DataFrame) -> DataFrame:
+    vocab = tx.unigram_counts(tokens).select(F.col("w").alias("token"), F.col("n").alias("occurrences"))
     return tx.correct_spelling(vocab, wl.dictionary(inputs.word_lists(spark, tables_dir)), 2)
 
 
+def correct_spelling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _corrections(spark, tables_dir, _tokens(spark, tables_dir))
+
+
+def spelling_applied_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article tokens with unknown words corrected and protected names kept, ready for a refit."""
+    tokens = _tokens(spark, tables_dir)
+    names = wl.protected_words(inputs.protected_words(spark, tables_dir)).withColumnRenamed("term", "token")
+    wanted = _corrections(spark, tables_dir, tokens).filter("correction is not null").join(names, "token", "left_anti")
+    return tx.apply_corrections(tokens, wanted)
+
+
 def repair_word_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.repair_word_breaks(_tokens(spark, tables_dir), wl.dictionary(inputs.word_lists(spark, tables_dir)))
 

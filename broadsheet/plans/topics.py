@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.operators import topics as tp
+from broadsheet.operators.cohorts import cohort_names
 from broadsheet.plans import inputs
 from broadsheet.session import materialize, output_dir
 from broadsheet.sources import delimited
 from broadsheet.sources import word_lists as wl
+from broadsheet.sources.topic_files import parse_topic_matrix
 
 
 def _k(spark: SparkSession, tables_dir: str) -> int:
@@ -76,6 +78,36 @@ def topic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tp.topic_share(_weighted(spark, tables_dir))
 
 
+def cohort_topic_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean topic weights of each cohort beside its comparison group.
+
+    Also stores each cohort's series with one column per topic, and its
+    articles with their dominant topics.
+    """
+    weighted = _weighted(spark, tables_dir)
+    series = materialize(tp.cohort_series(weighted), spark, "cohort_topic_series")
+    out = output_dir(spark, "cohort_tables")
+    wide = series.groupBy("cohort", "grain", "period").pivot("topic", list(range(_k(spark, tables_dir)))).agg(F.first("weight"))
+    wide.write.partitionBy("cohort").parquet(f"{out}/series")
+    dominant = weighted.select(F.explode(cohort_names()).alias("cohort"), "id", "date", "topic", "weight")
+    dominant.write.partitionBy("cohort").parquet(f"{out}/dominant")
+    return series
+
+
+def read_topic_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the lines of delivered matrix files as a typed weight table."""
+    return materialize(parse_topic_matrix(inputs.topic_matrix_lines(spark, tables_dir)), spark, "topic_matrix")
+
+
+def weight_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid weight rows of every delivery by reason; the rows themselves are stored apart."""
+    delivered = inputs.doc_topics(spark, tables_dir).select(F.lit("doc_topics").alias("source"), "id", "theta")
+    files = read_topic_matrix(spark, tables_dir).select(F.col("file_name").alias("source"), "id", "theta")
+    weights = delivered.unionByName(files)
+    invalid = tp.invalid_weights(weights, _meta(spark, tables_dir), _k(spark, tables_dir))
+    return tp.weight_quality(weights, materialize(invalid, spark, "invalid_weights"))
+
+
 def dominant_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tp.dominant_counts(_dominant(spark, tables_dir))
 

@@ -56,3 +56,27 @@ def read_topic_matrix(
     fields += [T.StructField(f"w{i}", T.DoubleType()) for i in range(k)]
     raw = spark.read.schema(T.StructType(fields)).csv(path, sep=sep, comment="#", header=False)
     return raw.select(*keys, F.array(*[F.col(f"w{i}") for i in range(k)]).alias("theta"))
+
+
+def parse_topic_matrix(lines: DataFrame) -> DataFrame:
+    """Weights ``(file_name, line_no, doc_index, id, theta)`` from the lines of delivered matrix files.
+
+    A line holds the document's index, its article id and one weight per
+    topic, joined by tabs.  Comments and empty lines are left out.  What is
+    not a number becomes null in its place, and ``theta`` is as long as the
+    line says: judging the rows is left to their users.
+    """
+    line = F.regexp_replace("line", r"\r\z", "")
+    rows = lines.select("file_name", "line_no", line.alias("_line")).filter("_line != '' and not startswith(_line, '#')")
+    rows = rows.select("file_name", "line_no", F.split("_line", "\t").alias("_fields"))
+
+    def number(field: F.Column, pattern: str, kind: str) -> F.Column:
+        return F.when(field.rlike(rf"\A{pattern}\z"), field.try_cast(kind))
+
+    weights = F.slice("_fields", F.lit(3), F.greatest(F.size("_fields") - 2, F.lit(0)))
+    return rows.select(
+        "file_name", "line_no",
+        number(F.get("_fields", F.lit(0)), "[0-9]+", "bigint").alias("doc_index"),
+        number(F.get("_fields", F.lit(1)), "[0-9]+", "bigint").alias("id"),
+        F.transform(weights, lambda w: number(w, r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", "double")).alias("theta"),
+    )

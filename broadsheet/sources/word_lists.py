@@ -139,6 +139,11 @@ def phrase_rules(lines: DataFrame) -> DataFrame:
     ).filter(F.size("words") > 0)
 
 
+def protected_words(lines: DataFrame) -> DataFrame:
+    """``(term)``: the distinct lower-cased words on the lines of a name list."""
+    return lines.select(F.explode(F.split(F.lower("line"), r"\s+")).alias("term")).filter("term != ''").distinct()
+
+
 def dictionary(lines: DataFrame) -> DataFrame:
     """Spelling dictionary ``(term, count)``, terms lower-cased; a repeated term keeps its largest count."""
     entries = read_word_lists(lines.filter(F.col("list") == "dictionary"))
