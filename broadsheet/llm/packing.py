@@ -42,12 +42,13 @@ class WordTokenizer:
     def _learn(self, new: list[str]) -> None:
         mark, number = next(iter(self.special.items()))
         plain = [word for word in new if "<" not in word]
-        ids = self._encode(mark.join(plain))
-        ends = np.append(np.flatnonzero(ids == number), len(ids)).tolist()
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(plain, ends, strict=True):
-            self.words[word] = raw[4 * start : 4 * end]
-            start = end + 1
+        if plain:
+            ids = self._encode(mark.join(plain))
+            ends = np.append(np.flatnonzero(ids == number), len(ids)).tolist()
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(plain, ends, strict=True):
+                self.words[word] = raw[4 * start : 4 * end]
+                start = end + 1
         for word in set(new).difference(plain):
             self.words[word] = self._encode(word).tobytes()
 
