@@ -248,6 +248,20 @@ def link_sets(lists: DataFrame, members: DataFrame, percent: int, scratch: Scrat
         lists = rest.join(roots, "node", "left").select("key", "node", "size", "place", "sketch", F.coalesce("root", "node").alias("root"))
 
 
+def grouped_rows(documents: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Rows ``doc_id, text_hash, n_shingles, node``: linked texts, and they alone, have the same node."""
+    texts = keyed_texts(documents)
+    profiles = scratch.store(set_profiles(texts, percent))
+    lists = inverted_lists(profiles, percent, scratch)
+    known = profiles.select(*KEY, "node", "size", "bits", "sketch").join(lists.select("node").distinct(), "node").dropDuplicates(["node"])
+    members = scratch.store(texts.select(*KEY, "text").join(known, KEY).dropDuplicates(["node"]).drop(*KEY))
+    roots = link_sets(lists.join(members.select("node", "sketch"), "node"), members, percent, scratch)
+    rows = profiles.select(F.expr("if(no_id, null, doc_id)").alias("doc_id"), "text_hash", F.col("size").alias("n_shingles"), "node")
+    if roots is None:
+        return rows
+    return rows.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node")).drop("root")
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Each document's set size and group: ``doc_id, text_hash, n_shingles, component_id``.
 
@@ -257,27 +271,24 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     with each other; rows without an id keep a null id and don't name a group
     unless all its rows lack one.  Other columns are ignored.
     """
-    scratch = Scratch(documents.sparkSession, "near-duplicates")
-    texts = keyed_texts(documents)
-    profiles = scratch.store(set_profiles(texts, percent))
-    lists = inverted_lists(profiles, percent, scratch)
-    known = profiles.select(*KEY, "node", "size", "bits", "sketch").join(lists.select("node").distinct(), "node").dropDuplicates(["node"])
-    members = scratch.store(texts.select(*KEY, "text").join(known, KEY).dropDuplicates(["node"]).drop(*KEY))
-    roots = link_sets(lists.join(members.select("node", "sketch"), "node"), members, percent, scratch)
-    rows = profiles.select(F.expr("if(no_id, null, doc_id)").alias("doc_id"), "text_hash", F.col("size").alias("n_shingles"), "node")
-    if roots is not None:
-        rows = rows.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node")).drop("root")
+    rows = grouped_rows(documents, percent, Scratch(documents.sparkSession, "near-duplicates"))
     smallest = rows.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("component_id"))
     return rows.join(smallest, "node", "left").select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """The documents without near duplicates: of each group the row with the smallest id stays."""
-    groups = Scratch(documents.sparkSession, "near-duplicates").store(near_duplicate_groups(documents, percent))
-    others = groups.filter("n_shingles > 0 and doc_id != component_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    kept = documents.join(others, (F.col("doc_id") == F.col("_id")) & (text_hash == F.col("_hash")), "left_anti")
-    if groups.filter("n_shingles > 0").groupBy("doc_id").count().filter("count > 1").isEmpty():
+    """The documents without near duplicates: of each group the row with the smallest id stays.
+
+    Groups are told apart by their texts, so unrelated texts stay even if they
+    share an id or have none.  Texts without words all stay.
+    """
+    scratch = Scratch(documents.sparkSession, "near-duplicates")
+    rows = scratch.store(grouped_rows(documents, percent, scratch).filter("n_shingles > 0"))
+    first = rows.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY)).alias("first"))
+    others = rows.join(first, "node").filter("not (doc_id <=> first.doc_id and text_hash = first.text_hash)").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    kept = documents.join(others, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left_anti")
+    if rows.groupBy(*KEY).count().filter("count > 1").isEmpty():
         return kept
-    some = F.col("text").isNotNull() & (F.trim("text") != "")
-    return kept.filter(some).dropDuplicates(["doc_id"]).unionByName(kept.filter(~some))
+    some = text.rlike(r"[^ \t\n\x0B\f\r]")
+    return kept.filter(some).withColumn("_hash", F.xxhash64(text)).dropDuplicates(["doc_id", "_hash"]).drop("_hash").unionByName(kept.filter(~some))
