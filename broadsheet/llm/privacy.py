@@ -61,14 +61,17 @@ def entity_contexts(found: DataFrame) -> DataFrame:
 def revealing_terms(contexts: DataFrame, documents: DataFrame) -> DataFrame:
     """Terms that disclose an entity: rows ``entity, term, kind`` (``removed`` or ``generalised``).
 
-    Surroundings that repeat word for word, as in copied texts, count once.
+    Terms, entities and pairs are all counted in distinct texts, so copies
+    change nothing.
     """
     terms_in = lambda text: F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))).alias("term")
-    pairs = contexts.select("entity", "around", terms_in("around")).groupBy("entity", "term").agg(F.countDistinct("around").alias("both"))
-    entities = contexts.groupBy("entity").agg(F.countDistinct("around").alias("own"))
-    terms = documents.select(terms_in(F.col("text").cast("string"))).groupBy("term").agg(F.count("*").alias("all"))
-    judged = pairs.filter(F.col("both") >= LEAST_CONTEXTS).join(entities, "entity").join(terms, "term")
-    total = documents.count()
+    pairs = contexts.select("entity", "around", "text_hash", terms_in("around")).groupBy("entity", "term").agg(F.countDistinct("text_hash").alias("both"), F.countDistinct("around").alias("contexts"))
+    entities = contexts.groupBy("entity").agg(F.countDistinct("text_hash").alias("own"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = documents.select(F.xxhash64(text).alias("text_hash"), F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0))).alias("terms")).dropDuplicates(["text_hash"])
+    terms = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("all"))
+    judged = pairs.filter(F.col("contexts") >= LEAST_CONTEXTS).join(entities, "entity").join(terms, "term")
+    total = texts.count()
     share = F.expr(f"try_divide(ln(both * {total}D / (all * own)), ln({total}D / own))")
     kind = F.when(share >= REMOVE, "removed").when(share >= GENERALISE, "generalised")
     return judged.select("entity", "term", kind.alias("kind")).filter("kind is not null")
