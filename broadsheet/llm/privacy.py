@@ -1,13 +1,13 @@
 """Removal of personal data and of the terms that reveal it, with SQL functions only.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  Other
-words may give the same person away: a name that stands beside one address and
-hardly anywhere else.  Such a term is judged by information theory.  With
-``p(x)`` the share of the corpus that holds ``x``, the term ``t`` discloses
+words may give the same person away: a name that stands in texts with one
+address and hardly anywhere else.  Such a term is judged by information theory.  With
+``p(x)`` the share of the distinct texts that hold ``x``, the term ``t`` discloses
 
     log(p(t, e) / (p(t) p(e))) / -log p(e)
 
-of the information in the entity ``e``: 1 if it occurs only beside ``e``, 0 if
+of the information in the entity ``e``: 1 if it occurs only with ``e``, 0 if
 it is independent.  Terms above ``REMOVE`` are removed, those above
 ``GENERALISE`` are replaced by their class.
 """
@@ -27,7 +27,7 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ["email", "ip", "card", "phone"]
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-#: Capitalised words this close to an entity, in characters, are judged.
+#: The surroundings of an entity reach this far to both sides, in characters.
 REACH = 40
 TERM = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}{2,}(?![\p{L}\p{N}])"
 REMOVE, GENERALISE = 0.9, 0.7
@@ -49,56 +49,76 @@ def base_spans(text: Column) -> dict[str, Column]:
 
 
 def entity_contexts(found: DataFrame) -> DataFrame:
-    """One row per entity and place: its value and the text around it, with the place where that starts."""
+    """Texts with personal data: ``text_hash``, ``entities`` and ``words``, both as structs ``found, around``.
+
+    ``words`` are the text's capitalised words.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     spans = F.concat(*(F.col(kind) for kind in KINDS))
-    rows = found.filter(F.size(spans) > 0).select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"), F.explode(spans).alias("span"))
-    begin = F.greatest(F.lit(0), F.col("span.start") - REACH)
-    around = F.substring(F.col("text"), begin + 1, F.col("span.end") + REACH - begin)
-    return rows.select("doc_id", "text_hash", F.col("span.found").alias("entity"), begin.alias("begin"), around.alias("around"))
 
+    def place(span: Column) -> Column:
+        begin = F.greatest(F.lit(0), span["start"] - REACH)
+        return F.struct(span["found"].alias("found"), F.substring(F.col("text"), begin + 1, span["end"] + REACH - begin).alias("around"))
+
+    rows = found.filter(F.size(spans) > 0).select(F.xxhash64(text).alias("text_hash"), text.alias("text"), spans.alias("spans"))
+    return rows.select("text_hash", F.transform("spans", place).alias("entities"), F.transform(match_spans(F.col("text"), TERM), place).alias("words"))
+
+
+def terms_in(text: Column) -> Column:
+    """The distinct capitalised words of a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
 
-def revealing_terms(contexts: DataFrame, documents: DataFrame) -> DataFrame:
-    """Terms that disclose an entity: rows ``entity, term, kind`` (``removed`` or ``generalised``).
 
-    Terms, entities and pairs are all counted in distinct texts, so copies
-    change nothing.
+def revealing_terms(contexts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Terms that disclose an entity: rows ``term, kind`` (``removed`` or ``generalised``).
+
+    ``texts`` has ``text_hash`` and ``terms``.  Terms, entities and pairs are
+    all counted in distinct texts, so copies change nothing.  Pairs are judged
+    wherever both stand in a text, if their surroundings differ often enough:
+    those that hold both or, further apart, those of each.  Near copies, which
+    repeat surroundings word for word, make no term telling.
     """
-    terms_in = lambda text: F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))).alias("term")
-    pairs = contexts.select("entity", "around", "text_hash", terms_in("around")).groupBy("entity", "term").agg(F.countDistinct("text_hash").alias("both"), F.countDistinct("around").alias("contexts"))
-    entities = contexts.groupBy("entity").agg(F.countDistinct("text_hash").alias("own"))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = documents.select(F.xxhash64(text).alias("text_hash"), F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0))).alias("terms")).dropDuplicates(["text_hash"])
-    terms = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("all"))
-    judged = pairs.filter(F.col("contexts") >= LEAST_CONTEXTS).join(entities, "entity").join(terms, "term")
+    texts = texts.select("text_hash", "terms").dropDuplicates(["text_hash"])
     total = texts.count()
+    terms = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("all"))
+    places = contexts.select("text_hash", F.inline("entities")).withColumnRenamed("found", "entity")
+    entities = places.groupBy("entity").agg(F.countDistinct("text_hash").alias("own"), F.countDistinct("around").alias("contexts")).filter(F.col("contexts") >= LEAST_CONTEXTS).drop("contexts")
+    known = places.join(entities.select("entity"), "entity")
+    beside = known.select("entity", "around", F.explode(terms_in(F.col("around"))).alias("term")).groupBy("entity", "term").agg(F.countDistinct("around").alias("beside"))
+    words = contexts.select("text_hash", F.inline("words")).groupBy("text_hash", F.col("found").alias("term")).agg(F.min("around").alias("setting"))
+    met = known.groupBy("entity", "text_hash").agg(F.min("around").alias("around")).join(words, "text_hash")
+    pairs = met.groupBy("entity", "term").agg(F.count("*").alias("both"), F.least(F.countDistinct("around"), F.countDistinct("setting")).alias("apart"))
+    often = F.greatest("apart", "beside") >= LEAST_CONTEXTS
+    judged = pairs.join(beside, ["entity", "term"], "left").filter(often).join(entities, "entity").join(terms, "term")
     share = F.expr(f"try_divide(ln(both * {total}D / (all * own)), ln({total}D / own))")
-    kind = F.when(share >= REMOVE, "removed").when(share >= GENERALISE, "generalised")
-    return judged.select("entity", "term", kind.alias("kind")).filter("kind is not null")
+    kind = F.when(F.col("share") >= REMOVE, "removed").when(F.col("share") >= GENERALISE, "generalised")
+    return judged.groupBy("term").agg(F.max(share).alias("share")).select("term", kind.alias("kind")).filter("kind is not null")
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Add each document's personal data to its columns.
 
     ``email``, ``ip``, ``card`` and ``phone`` are arrays of spans found by
-    pattern, and ``terms`` holds the spans of revealing terms beside them.
-    Terms are looked for beside the entities that they disclose.  Null texts
-    count as empty; other columns pass through unchanged.
+    pattern, and ``terms`` holds the spans of revealing terms.  A term that
+    discloses an entity does so in every text, so all its places are found,
+    with or without the entity.  Null texts count as empty; other columns pass
+    through unchanged.
     """
     scratch = Scratch(documents.sparkSession, "privacy")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = documents.withColumns(base_spans(text))
     contexts = scratch.store(entity_contexts(found))
-    revealing = scratch.store(revealing_terms(contexts, documents))
+    texts = scratch.store(documents.select("doc_id", F.xxhash64(text).alias("text_hash"), terms_in(text).alias("terms")))
+    revealing = scratch.store(revealing_terms(contexts, texts))
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
     if revealing.isEmpty():
         return found.withColumn("terms", none)
-    places = contexts.select("doc_id", "text_hash", "entity", "begin", F.explode(match_spans(F.col("around"), TERM)).alias("span")).withColumn("term", F.col("span.found"))
-    start, end = (F.col("begin") + F.col(f"span.{side}") for side in ("start", "end"))
-    span = F.struct(start.alias("start"), F.lit(len(KINDS)).alias("order"), end.alias("end"), F.col("kind"))
-    own = places.join(revealing, ["entity", "term"]).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.sort_array(F.collect_set(span)).alias("terms"))
+    held = texts.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.explode("terms").alias("term")).join(revealing, "term")
+    own = held.groupBy("_id", "_hash").agg(F.map_from_entries(F.collect_set(F.struct("term", "kind"))).alias("_kinds"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
-    return found.join(own, same, "left").drop("_id", "_hash").withColumn("terms", F.coalesce("terms", none))
+    places = F.filter(match_spans(text, TERM), lambda span: F.map_contains_key(F.col("_kinds"), span["found"]))
+    spans = F.transform(places, lambda span: F.struct(span["start"].alias("start"), F.lit(len(KINDS)).alias("order"), span["end"].alias("end"), F.col("_kinds")[span["found"]].alias("kind")))
+    return found.join(own, same, "left").withColumn("terms", F.when(F.col("_kinds").isNotNull(), spans).otherwise(none)).drop("_id", "_hash", "_kinds")
 
 
 def _all_spans() -> tuple[Column, Column]:
