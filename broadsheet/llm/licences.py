@@ -7,59 +7,67 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.spans import bind
 
-#: Notices by SPDX identifier, as their licences word them.
+#: Notices by SPDX identifier, as their licences word them, and the phrases that tell them from similar ones.
 TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("MIT", "Released under the MIT License.", []),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:", []),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", []),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", []),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", []),
+    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", []),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", []),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", []),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License.", []),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", []),
 ]
 DICE = 0.8
 
 
-def word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words, in lower case and without punctuation."""
+def pair_row(text: Column) -> Column:
+    """The pairs of neighbouring words in order, in lower case and without punctuation."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    pairs = lambda own: F.array_distinct(F.transform(F.slice(own, 1, F.size(own) - 1), lambda word, i: F.concat_ws(" ", word, own[i + 1])))
-    return bind(words, pairs)
+    return bind(words, lambda own: F.transform(F.slice(own, 1, F.size(own) - 1), lambda word, i: F.concat_ws(" ", word, own[i + 1])))
 
 
 def find_licences(documents: DataFrame, least: float = DICE) -> DataFrame:
     """Add ``licences`` to the documents: structs ``licence, dice``, best match first.
 
-    Every line and every paragraph is compared with each template by the Dice
-    coefficient of their word pairs.  Two sets can only reach ``least`` if
-    neither is much larger than the other, so a template is compared with
-    texts of fitting size alone, and only if they share any pair at all.
+    Every line, every paragraph and, for notices within longer lines, every
+    run of words as long as a template is compared with it by the Dice
+    coefficient of their word pairs.  A text that lacks too many of a
+    template's pairs as a whole can't hold it and is not compared further.
     Each licence is listed once with its best score.  Null and empty texts
     have none.
     """
-    rows = documents.sparkSession.createDataFrame(TEMPLATES, "licence string, notice string").select("licence", word_pairs(F.col("notice")).alias("pairs")).collect()
-    templates = [(row.licence, row.pairs) for row in rows]
-    ratio = (2 - least) / least
-    smallest = min(len(pairs) for _, pairs in templates)
-    texts = lambda whole: F.array_union(F.split(whole, "\n"), F.when(whole.rlike(r"\n[^\n]"), F.split(whole, r"\n\s*\n")).otherwise(F.array().cast("array<string>")))
-    any_pair = F.lit(sorted({pair for _, pairs in templates for pair in pairs}))
+    notices = documents.sparkSession.createDataFrame(TEMPLATES, "licence string, notice string, telling array<string>")
+    rows = notices.select("licence", pair_row(F.col("notice")).alias("row"), F.flatten(F.transform("telling", pair_row)).alias("telling")).collect()
+    strings = lambda values: F.lit(values) if values else F.array().cast("array<string>")
+    templates = F.array(*(F.struct(F.lit(row.licence).alias("licence"), strings(sorted(set(row.row))).alias("pairs"), strings(row.telling).alias("telling"), F.lit(len(row.row)).alias("length")) for row in rows))
+    any_pair = F.lit(sorted({pair for row in rows for pair in row.row}))
+    shared = lambda some, others: F.size(F.array_intersect(some, others))
+    tells = lambda pairs, template: shared(template["telling"], pairs) == F.size(template["telling"])
+    lines = lambda whole: F.array_union(F.split(whole, "\n"), F.when(whole.rlike(r"\n[^\n]"), F.split(whole, r"\n\s*\n")).otherwise(F.array().cast("array<string>")))
 
-    def matches(pairs: Column) -> Column:
-        found = []
-        for licence, own in templates:
-            fits = F.size(pairs).between(int(len(own) / ratio), int(len(own) * ratio) + 1)
-            dice = 2 * F.size(F.array_intersect(pairs, F.lit(own))) / (F.size(pairs) + len(own))
-            found.append(F.when(fits, F.struct(dice.alias("dice"), F.lit(licence).alias("licence"))))
-        return F.filter(F.array(*found), lambda match: match["dice"] >= least)
+    def possible(common: Column) -> Column:
+        enough = lambda template: shared(common, template["pairs"]) >= F.size(template["pairs"]) * (least / (2 - least)) - 1e-9
+        return F.filter(templates, lambda template: enough(template) & tells(common, template))
+
+    def best_match(template: Column, row: Column, pieces: Column) -> Column:
+        dice = lambda pairs: F.when(tells(pairs, template), 2 * shared(pairs, template["pairs"]) / (F.size(pairs) + F.size(template["pairs"]))).otherwise(0.0)
+        # the best run starts with a pair of the template
+        runs = F.transform(row, lambda pair, i: F.when(F.array_contains(template["pairs"], pair), bind(F.array_distinct(F.slice(row, i + 1, template["length"])), dice)))
+        return F.struct(F.greatest(F.array_max(runs), F.array_max(F.transform(pieces, dice))).alias("dice"), template["licence"].alias("licence"))
 
     none = F.array().cast("array<struct<dice:double,licence:string>>")
-    # a text of n word pairs has at least 2n + 1 characters
-    worth = lambda text: F.length(text) > 2 * int(smallest / ratio)
-    judge = lambda text: bind(word_pairs(text), lambda pairs: F.when(F.arrays_overlap(pairs, any_pair), matches(pairs)).otherwise(none))
     whole = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = F.flatten(F.transform(F.filter(bind(whole, texts), worth), judge))
-    best = lambda own: F.filter(own, lambda match, i: ~F.exists(F.slice(own, 1, i), lambda better: better["licence"] == match["licence"]))
-    return documents.withColumn("licences", bind(F.sort_array(F.array_distinct(found), asc=False), best))
+
+    def matches(row: Column) -> Column:
+        compare = lambda some: bind(F.transform(lines(whole), lambda text: F.array_distinct(pair_row(text))), lambda pieces: F.transform(some, lambda template: best_match(template, row, pieces)))
+        found = bind(bind(F.array_intersect(row, any_pair), possible), lambda some: F.when(F.size(some) > 0, compare(some)).otherwise(none))
+        return F.filter(found, lambda match: match["dice"] >= least)
+
+    def best(own: Column) -> Column:
+        known = lambda match, i: F.exists(F.slice(own, 1, i), lambda better: better["licence"] == match["licence"])
+        return F.filter(own, lambda match, i: ~known(match, i))
+
+    return documents.withColumn("licences", bind(F.sort_array(bind(pair_row(whole), matches), asc=False), best))
