@@ -7,19 +7,36 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.spans import bind
 
+#: The opening that all BSD licences share; listed only where nothing tells which one it is.
+BSD = "BSD"
 #: Notices by SPDX identifier, as their licences word them, and the phrases that tell them from similar ones.
 TEMPLATES = [
     ("MIT", "Released under the MIT License.", []),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:", []),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", []),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", []),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", []),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", []),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", []),
+    (BSD, "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", []),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License.", ["BSD 2"]),
+    ("BSD-2-Clause", "in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS", ["distribution. THIS"]),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License.", ["BSD 3"]),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.", []),
+    ("ISC", "Released under the ISC License.", []),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", []),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", []),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License.", []),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", []),
+    ("CC0-1.0", "Licensed under CC0 1.0.", ["CC0 1"]),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", []),
 ]
+for _licence, _name, _version in [("GPL-2.0", "GNU", "2"), ("GPL-3.0", "GNU", "3"), ("LGPL-2.1", "GNU Lesser", "2.1"), ("LGPL-3.0", "GNU Lesser", "3"), ("AGPL-3.0", "GNU Affero", "3")]:
+    _telling = [f"{_name} General", f"version {_version}"]
+    TEMPLATES += [
+        (_licence, f"This work is licensed under the {_name} General Public License, version {_version}.", _telling),
+        (f"{_licence}-or-later", f"This program is free software: you can redistribute it and/or modify it under the terms of the {_name} General Public License as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version.", _telling),
+    ]
+for _short, _name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    TEMPLATES += [
+        (f"CC-{_short}-4.0", f"Licensed under CC {_short} 4.0.", [f"CC {_short} 4"]),
+        (f"CC-{_short}-4.0", f"This work is licensed under a Creative Commons {_name} 4.0 International License.", [f"{_name} 4"]),
+    ]
 DICE = 0.8
 
 
@@ -68,6 +85,7 @@ def find_licences(documents: DataFrame, least: float = DICE) -> DataFrame:
 
     def best(own: Column) -> Column:
         known = lambda match, i: F.exists(F.slice(own, 1, i), lambda better: better["licence"] == match["licence"])
-        return F.filter(own, lambda match, i: ~known(match, i))
+        vague = lambda match: (match["licence"] == BSD) & F.exists(own, lambda other: other["licence"].startswith("BSD-"))
+        return F.filter(own, lambda match, i: ~known(match, i) & ~vague(match))
 
     return documents.withColumn("licences", bind(F.sort_array(bind(pair_row(whole), matches), asc=False), best))
