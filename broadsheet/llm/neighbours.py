@@ -4,7 +4,8 @@ Vectors are filed under the leaves of a tree whose nodes were split by k-means.
 A query walks the tree best bin first: a priority queue holds the branches not
 yet taken, and the nearest is opened next.  How many leaves a query opens is
 calibrated: it is doubled until sampled queries find the wished share of their
-true neighbours.  Queries and vectors then meet in Spark, leaf by leaf.
+true neighbours, and a query whose leaves hold too few vectors opens more.
+Queries and vectors then meet in Spark, leaf by leaf.
 """
 
 from __future__ import annotations
@@ -73,11 +74,14 @@ class KMeansTree:
             moving += [child for child in own if child in self.children]
         return at
 
-    def best_bins(self, query: np.ndarray, count: int) -> list[int]:
-        """The first ``count`` leaves that a best-bin-first walk reaches, by inner product with the centres."""
+    def best_bins(self, query: np.ndarray, count: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``count`` leaves that a best-bin-first walk reaches, by inner product with the centres.
+
+        With the ``sizes`` of the leaves, it goes on until they hold ``least`` vectors.
+        """
         products = -(self.table @ query)
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < count:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < count or held < least):
             _, node = heapq.heappop(queue)
             while node in self.children:
                 own = sorted((products[child], child) for child in self.children[node])
@@ -85,6 +89,7 @@ class KMeansTree:
                     heapq.heappush(queue, branch)
                 node = own[0][1]
             found.append(node)
+            held += sizes.get(node, 0) if sizes else 0
         return found
 
 
@@ -136,10 +141,13 @@ def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 20, reca
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(leaf=[tree.best_bins(query, visits) for query in _matrix(batch["embedding"])]).explode("leaf").astype({"leaf": "int64"})
+                yield batch.assign(leaf=[tree.best_bins(query, visits, sizes, least) for query in _matrix(batch["embedding"])]).explode("leaf").astype({"leaf": "int64"})
 
     filed_schema = "vec_id long, embedding array<double>, leaf long"
     leaves = scratch.store(vectors.mapInPandas(file, filed_schema))
+    # a query's own rows don't count, so a walk needs room for them besides k others
+    sizes = {row.leaf: row.n for row in leaves.groupBy("leaf").agg(F.count("*").alias("n")).collect()}
+    least = k + (leaves.groupBy("vec_id").count().agg(F.max("count")).first()[0] or 0)
     blocks = leaves.groupBy("leaf").agg((F.ceil(F.count("*") / BLOCK)).cast("int").alias("blocks"))
     placed = leaves.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).drop("blocks")
     visiting = asked.mapInPandas(walk, filed_schema).join(blocks, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
