@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.llm import licences, mixing, near_duplicates, neighbours, packing, passages, privacy, quality, secrets, toxicity
+from broadsheet.llm import collocations, language_model, licences, mixing, near_duplicates, neighbours, packing, passages, privacy, quality, secrets, spelling_variants, toxicity
 from broadsheet.session import load
 
 
@@ -82,3 +82,20 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     embeddings = load(spark, tables_dir, "embeddings")
     return neighbours.nearest_vectors(embeddings, embeddings.filter("vec_id % 20 = 0"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return collocations.mine_collocations(load(spark, tables_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document in a language model; a tenth of the ids is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scores = language_model.score_texts(load(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words with the more frequent spelling that each is probably a variant of."""
+    return spelling_variants.spelling_variants(load(spark, tables_dir, "documents"))
