@@ -381,6 +381,20 @@ def apply_corrections(tokens: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
+def replace_words(tokens: DataFrame, table: DataFrame, keep_others: bool = True) -> DataFrame:
+    """``(id, tokens)`` with each word in ``table`` ``(term, form)`` replaced by its form.
+
+    Order and repeats stay; other words stay too unless ``keep_others`` is
+    false.  Only the distinct words of an article that have a form are
+    shuffled.
+    """
+    words = tokens.select("id", F.explode(F.array_distinct("tokens")).alias("term")).join(table.select("term", "form"), "term")
+    forms = words.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("term", "form"))).alias("_forms"))
+    replaced = F.transform("tokens", lambda token: F.coalesce(F.try_element_at("_forms", token), token if keep_others else F.lit(None)))
+    listed = replaced if keep_others else F.coalesce(F.filter(replaced, lambda token: token.isNotNull()), F.array().cast("array<string>"))
+    return tokens.select("id", "tokens").join(forms, "id", "left").select("id", listed.alias("tokens"))
+
+
 def repair_word_breaks(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Repairs of broken and run-together words found over the distinct vocabulary.
 

@@ -307,16 +307,16 @@ def top_topics(shares: DataFrame, keys: DataFrame, n_main: int = 20, n_region: i
     return ranked.join(words, "topic", "left").select("cohort", "rank", "topic", "share", "words")
 
 
-def document_top_topics(valid: DataFrame, keys: DataFrame, n: int = 5) -> DataFrame:
-    """Each article's ``n`` heaviest topics, found inside the row by sorting its weights."""
+def document_top_topics(valid: DataFrame, keys: DataFrame, n: int = 5, *more: str) -> DataFrame:
+    """Each article's ``n`` heaviest topics, found inside the row by sorting its weights; columns ``more`` are kept."""
     pairs = F.transform("theta", lambda x, i: F.struct((-x).alias("k"), i.cast("int").alias("topic"), x.alias("weight")))
     top = F.slice(F.array_sort(pairs), 1, n)
-    rows = valid.select("id", F.posexplode(top).alias("pos", "t")).select(
+    rows = valid.select("id", *more, F.posexplode(top).alias("pos", "t")).select(
         "id", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("t.topic").alias("topic"), F.col("t.weight").alias("weight"),
+        F.col("t.topic").alias("topic"), F.col("t.weight").alias("weight"), *more,
     )
     words = F.broadcast(keys.select(F.col("topic").cast("int").alias("topic"), trim_space("words").alias("words")))
-    return rows.join(words, "topic", "left").select("id", "rank", "topic", "weight", "words")
+    return rows.join(words, "topic", "left").select("id", "rank", "topic", "weight", "words", *more)
 
 
 def scaled_within(df: DataFrame, value: str, by: list[str], name: str = "scaled") -> DataFrame:

@@ -7,17 +7,21 @@ stored chain on any text, so word ids never change after fitting.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LocalLDAModel
+from pyspark.ml.feature import IDF, IDFModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.operators import cohorts as co
+from broadsheet.operators import matching
 from broadsheet.operators import model as md
 from broadsheet.operators import similarity as sm
 from broadsheet.operators import text as tx
 from broadsheet.operators import topics as tp
+from broadsheet.operators.chain import TextChain, fit_text_chain, standard_steps
 from broadsheet.plans import inputs
 from broadsheet.session import materialize, output_dir
 from broadsheet.sources import word_lists as wl
@@ -26,53 +30,81 @@ from broadsheet.sources.topic_files import read_topic_keys
 
 SEED = 1
 
+#: TF-IDF weights are 0 for words in fewer articles.
+MIN_DOC_FREQ = 10
+
 
 @dataclass
 class FittedModel:
     """A stored fit: folder, chain, vocabulary terms and the MLlib model."""
 
     path: str
-    chain: md.TextChain
+    chain: TextChain
     terms: list
     model: LocalLDAModel
 
-    def vectors(self, spark: SparkSession, articles: DataFrame) -> DataFrame:
-        return md.count_vectors(self.chain.tokens(spark, articles), self.terms)
-
     def infer(self, spark: SparkSession, articles: DataFrame) -> DataFrame:
-        return md.infer(self.model, self.vectors(spark, articles))
+        """``(id, theta, n_tokens)`` of any articles; words outside the vocabulary are ignored."""
+        return md.infer(self.model, self.weigh(self.chain.prepared(articles)))
 
     def infer_training(self, spark: SparkSession) -> DataFrame:
         """Topic weights of the training articles from their stored prepared text."""
-        tokens = spark.read.parquet(f"{self.path}/tokens")
-        return md.infer(self.model, md.count_vectors(tokens, self.terms))
+        return md.infer(self.model, self.weigh(spark.read.parquet(f"{self.path}/tokens")))
 
+    def weigh(self, tokens: DataFrame) -> DataFrame:
+        """What the model reads per word: counts, or TF-IDF weights as fitted."""
+        vectors = md.count_vectors(tokens, self.terms)
+        return vectors if self.chain.weights == "counts" else _tf_idf_vectors(IDFModel.load(f"{self.path}/idf"), vectors)
 
-def fit_model(
-    spark: SparkSession, training: DataFrame, word_lists: DataFrame, k: int, name: str,
-    seed: int = SEED, max_iter: int = 20, path: str | None = None,
-) -> tuple[FittedModel, DataFrame]:
-    """Fit chain and LDA on ``training``; store both; return the fit and its topic keys."""
-    path = path or output_dir(spark, name)
-    rules = wl.phrase_rules(word_lists)
-    stop = wl.stop_words(word_lists)
-    chain, tokens = md.fit_text_chain(training, rules, stop, f"{path}/vocabulary")
+    def topic_words(self, spark: SparkSession) -> DataFrame:
+        """``(topic, words)``: each topic's most probable words in order."""
+        return _words_of(spark.read.parquet(f"{self.path}/topic_keys"))
+
+
+def _words_of(keys: DataFrame) -> DataFrame:
+    ranked = keys.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_w"))
+    return ranked.select("topic", F.col("_w.term").alias("words"))
+
+
+def _tf_idf_vectors(idf: IDFModel, counts: DataFrame) -> DataFrame:
+    return idf.transform(counts.withColumnRenamed("features", "counts")).drop("counts")
+
+
+def fit_prepared(
+    spark: SparkSession, training: DataFrame, steps: list[dict], k: int, path: str,
+    seed: int = SEED, max_iter: int = md.FIT_ITERATIONS, weights: str = "counts",
+) -> FittedModel:
+    """Fit a chain of ``steps`` and an LDA model on ``training``; store both, the tokens and the topic keys in ``path``."""
+    chain, tokens = fit_text_chain(training, steps, f"{path}/vocabulary", weights=weights)
     chain.save(f"{path}/chain", spark)
     tokens.write.mode("overwrite").parquet(f"{path}/tokens")
-    tokens = spark.read.parquet(f"{path}/tokens")
     terms = md.vocabulary_terms(chain.vocabulary(spark))
-    vectors = md.count_vectors(tokens, terms).cache()
+    vectors = md.count_vectors(spark.read.parquet(f"{path}/tokens"), terms)
+    if weights == "tf_idf":
+        idf = IDF(inputCol="counts", outputCol="features", minDocFreq=MIN_DOC_FREQ).fit(vectors.withColumnRenamed("features", "counts"))
+        idf.write().overwrite().save(f"{path}/idf")
+        vectors = _tf_idf_vectors(idf, vectors)
+    vectors = vectors.cache()
     model = md.fit_lda(vectors, k, seed, max_iter)
     vectors.unpersist()
     model.write().overwrite().save(f"{path}/model")
-    keys = md.topic_terms(model, terms, 20)
-    keys.write.mode("overwrite").parquet(f"{path}/topic_keys")
-    return FittedModel(path, chain, terms, model), spark.read.parquet(f"{path}/topic_keys")
+    md.topic_terms(model, terms, 20).write.mode("overwrite").parquet(f"{path}/topic_keys")
+    return FittedModel(path, chain, terms, model)
+
+
+def fit_model(
+    spark: SparkSession, training: DataFrame, word_lists: DataFrame, k: int, name: str,
+    seed: int = SEED, max_iter: int = md.FIT_ITERATIONS, path: str | None = None,
+) -> tuple[FittedModel, DataFrame]:
+    """Fit a model on text prepared in the standard way; return the fit and its topic keys."""
+    steps = standard_steps(wl.phrase_rules(word_lists), wl.stop_words(word_lists))
+    fitted = fit_prepared(spark, training, steps, k, path or output_dir(spark, name), seed, max_iter)
+    return fitted, spark.read.parquet(f"{fitted.path}/topic_keys")
 
 
 def load_model(spark: SparkSession, path: str) -> FittedModel:
     """Reload a stored fit: chain settings, vocabulary and model."""
-    chain = md.TextChain.load(spark, f"{path}/chain")
+    chain = TextChain.load(spark, f"{path}/chain")
     terms = md.vocabulary_terms(chain.vocabulary(spark))
     return FittedModel(path, chain, terms, LocalLDAModel.load(f"{path}/model"))
 
@@ -86,17 +118,20 @@ def prepare_model_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the text chain on the training sample, store it, return the training tokens."""
     path = output_dir(spark, "prepare_model_text")
     words = inputs.word_lists(spark, tables_dir)
-    chain, tokens = md.fit_text_chain(
-        _training(spark, tables_dir), wl.phrase_rules(words), wl.stop_words(words), f"{path}/vocabulary"
-    )
+    steps = standard_steps(wl.phrase_rules(words), wl.stop_words(words))
+    chain, tokens = fit_text_chain(_training(spark, tables_dir), steps, f"{path}/vocabulary")
     chain.save(f"{path}/chain", spark)
     tokens.write.mode("overwrite").parquet(f"{path}/tokens")
     return spark.read.parquet(f"{path}/tokens")
 
 
+def fit_training_sample(spark: SparkSession, tables_dir: str, k: int = 200) -> FittedModel:
+    """The stored model of the training sample, to be applied to any articles."""
+    return fit_model(spark, _training(spark, tables_dir), inputs.word_lists(spark, tables_dir), k, "fit_topics")[0]
+
+
 def fit_topics(spark: SparkSession, tables_dir: str, k: int = 200) -> DataFrame:
-    _, keys = fit_model(spark, _training(spark, tables_dir), inputs.word_lists(spark, tables_dir), k, "fit_topics")
-    return keys
+    return spark.read.parquet(f"{fit_training_sample(spark, tables_dir, k).path}/topic_keys")
 
 
 def infer_topics(spark: SparkSession, tables_dir: str, k: int = 200) -> DataFrame:
@@ -135,9 +170,8 @@ def sweep_topic_count(spark: SparkSession, tables_dir: str, ks=tuple(range(10, 1
     training = _training(spark, tables_dir)
     word_lists = inputs.word_lists(spark, tables_dir)
     base = output_dir(spark, "sweep_topic_count")
-    words = wl.phrase_rules(word_lists)
-    stop = wl.stop_words(word_lists)
-    chain, tokens = md.fit_text_chain(training, words, stop, f"{base}/vocabulary")
+    steps = standard_steps(wl.phrase_rules(word_lists), wl.stop_words(word_lists))
+    chain, tokens = fit_text_chain(training, steps, f"{base}/vocabulary")
     tokens.write.mode("overwrite").parquet(f"{base}/tokens")
     tokens = spark.read.parquet(f"{base}/tokens")
     terms = md.vocabulary_terms(chain.vocabulary(spark))
@@ -148,9 +182,7 @@ def sweep_topic_count(spark: SparkSession, tables_dir: str, ks=tuple(range(10, 1
     for k in ks:
         model = md.fit_lda(vectors, k, SEED, max_iter)
         keys = md.topic_terms(model, terms, 20)
-        tw = keys.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_w"))
-        tw = tw.select(F.lit(int(k)).alias("k"), "topic", F.transform("_w", lambda x: x["term"]).alias("words"))
-        tw.write.mode("overwrite").parquet(f"{base}/keys/k={k}")
+        _words_of(keys).write.mode("overwrite").parquet(f"{base}/keys/k={k}")
     vectors.unpersist()
     all_keys = spark.read.parquet(f"{base}/keys").select(F.col("k").cast("int").alias("k"), "topic", "words")
     per_k = md.coherence_cv(clean_tokens, all_keys, group=("k",)).filter(F.col("topic") == -1)
@@ -169,15 +201,73 @@ def topic_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.topic_diagnostics(valid, words, _clean_tokens(spark, tables_dir))
 
 
+def _refit(spark: SparkSession, tables_dir: str, k: int) -> FittedModel:
+    """A model of a sample of the corpus without bad-OCR-dominated articles."""
+    from broadsheet.plans.topics import drop_noise_documents
+
+    training = co.sample_corpus(drop_noise_documents(spark, tables_dir), 0.2, 1)
+    fitted, _ = fit_model(spark, training, inputs.word_lists(spark, tables_dir), k, "refit_without_noise")
+    return fitted
+
+
 def refit_without_noise(spark: SparkSession, tables_dir: str, k: int = 200) -> DataFrame:
     """Refit on a sample of the corpus without bad-OCR-dominated articles."""
-    from broadsheet.plans.topics import drop_noise_documents
+    return spark.read.parquet(f"{_refit(spark, tables_dir, k).path}/topic_keys")
+
+
+def carry_topic_labels(spark: SparkSession, tables_dir: str, k: int = 200) -> DataFrame:
+    """The refitted model's topics with the hand-written labels of the delivered topics they match.
+
+    Both models' weights are compared over every article with valid delivered
+    weights, those left out of the refit included.
+    """
+    from broadsheet.plans.topics import _valid
+
+    clean = materialize(inputs.clean(spark, tables_dir), spark, "clean")
+    old = materialize(_valid(spark, tables_dir, clean).select("id", F.col("theta").alias("old_theta")), spark, "old_weights")
+    fitted = _refit(spark, tables_dir, k)
+    new = fitted.infer(spark, clean.join(old, "id", "left_semi")).select("id", "theta")
+    correlations = materialize(matching.topic_correlations(new.join(old, "id")), spark, "topic_correlations")
+    words = fitted.topic_words(spark).withColumn("words", F.array_join("words", " "))
+    return matching.carry_labels(words, correlations, wl.topic_labels(inputs.word_lists(spark, tables_dir)))
 
-    kept = drop_noise_documents(spark, tables_dir)
-    training = co.sample_corpus(kept, 0.2, 1)
-    base = output_dir(spark, "refit_without_noise")
-    _, keys = fit_model(spark, training, inputs.word_lists(spark, tables_dir), k, "refit_without_noise", path=f"{base}/refit")
-    return keys
+
+def text_chains(spark: SparkSession, tables_dir: str, path: str) -> dict[str, tuple[list[dict], str]]:
+    """Five ways of preparing text: their steps, and whether the model reads counts or TF-IDF weights.
+
+    The spelling corrections and word forms they use are stored under ``path``.
+    """
+    from broadsheet.plans.text import wanted_corrections
+
+    word_lists = inputs.word_lists(spark, tables_dir)
+    corrections, forms = f"{path}/corrections", f"{path}/forms"
+    wanted_corrections(spark, tables_dir).write.parquet(corrections)
+    wl.term_forms(word_lists).write.parquet(forms)
+    plain = standard_steps(wl.phrase_rules(word_lists), wl.stop_words(word_lists))
+    map_forms = {"do": "map_forms", "path": forms}
+    return {
+        "plain": (plain, "counts"),
+        "spelling": ([{"do": "correct_words", "path": corrections}, *plain], "counts"),
+        "forms": ([*plain, map_forms], "counts"),
+        "content": ([*plain, map_forms | {"classes": ["NOUN", "ADJ", "VERB", "ADV"]}], "counts"),
+        "tfidf": ([{"do": "split_words", "pattern": "[a-z]{4,15}", "with_title": False}, plain[-1]], "tf_idf"),
+    }
+
+
+def compare_text_chains(spark: SparkSession, tables_dir: str, k: int = 35) -> DataFrame:
+    """Fit one model per way of preparing the training text and compare their mean coherence."""
+    path = output_dir(spark, "compare_text_chains")
+    training = materialize(_training(spark, tables_dir), spark, "training")
+    rows = []
+    for name, (steps, weights) in text_chains(spark, tables_dir, path).items():
+        fitted = fit_prepared(spark, training, steps, k, f"{path}/{name}", weights=weights)
+        tokens = spark.read.parquet(f"{fitted.path}/tokens")
+        mean = md.coherence_cv(tokens, fitted.topic_words(spark)).filter("topic = -1").first()
+        n_tokens = tokens.agg(F.sum("n_tokens")).first()[0] or 0
+        rows.append((name, len(fitted.terms), n_tokens, mean.coherence if mean else None))
+    rows.sort()
+    best = max(rows, key=lambda row: -math.inf if row[3] is None else row[3])
+    return spark.createDataFrame([(*row, row is best) for row in rows], "chain string, n_terms long, n_tokens long, coherence double, best boolean")
 
 
 def rising_falling_topics(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
@@ -192,9 +282,7 @@ def rising_falling_topics(spark: SparkSession, tables_dir: str, k: int = 8) -> D
     dom = weighted.select("id", "region", F.year("date").cast("string").alias("period"), "topic", "weight")
     counts = tp.dominant_counts(dom)
     ranked = tp.significant_topics(tp.topic_activity(means, counts), 10)
-    words = keys.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_w")).select(
-        "topic", F.array_join(F.transform("_w", lambda x: x["term"]), " ").alias("words")
-    )
+    words = _words_of(keys).withColumn("words", F.array_join("words", " "))
     return ranked.join(words, "topic", "left").select("rank", "topic", "score", "words")
 
 

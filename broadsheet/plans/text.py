@@ -122,12 +122,15 @@ def correct_spelling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _corrections(spark, tables_dir, _tokens(spark, tables_dir))
 
 
+def wanted_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(token, correction, ...)`` of the corpus' unknown words, protected names left out."""
+    names = wl.protected_words(inputs.protected_words(spark, tables_dir)).withColumnRenamed("term", "token")
+    return _corrections(spark, tables_dir, _tokens(spark, tables_dir)).filter("correction is not null").join(names, "token", "left_anti")
+
+
 def spelling_applied_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article tokens with unknown words corrected and protected names kept, ready for a refit."""
-    tokens = _tokens(spark, tables_dir)
-    names = wl.protected_words(inputs.protected_words(spark, tables_dir)).withColumnRenamed("term", "token")
-    wanted = _corrections(spark, tables_dir, tokens).filter("correction is not null").join(names, "token", "left_anti")
-    return tx.apply_corrections(tokens, wanted)
+    return tx.apply_corrections(_tokens(spark, tables_dir), wanted_corrections(spark, tables_dir))
 
 
 def repair_word_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
