@@ -49,18 +49,37 @@ def remove_stopwords(tokens: DataFrame, stop: DataFrame) -> DataFrame:
     return out.select("id", F.col("_kept").alias("tokens"), F.size("_kept").cast("int").alias("n_tokens"))
 
 
-def _rule_regex(words: list[str]) -> str:
-    return _NON_WORD.join(re.escape(w) for w in words) + r"(?![\p{L}'])"
+def _phrase_pattern(phrases: list[list[str]]) -> str:
+    """One regular expression for all phrases, as a tree of their letters.
+
+    Phrases that begin alike share their beginning, so a word is compared with
+    the letters that can come next and not with every phrase.  At each place
+    going on comes before ending, so the longest phrase wins.
+    """
+    root: dict = {}
+    for words in phrases:
+        node = root
+        for symbol in [part for word in words for part in (*word, _NON_WORD)][:-1]:
+            node = node.setdefault(symbol, {})
+        node[""] = {}
+
+    def pattern(node: dict) -> str:
+        ways = [(symbol if symbol == _NON_WORD else re.escape(symbol)) + pattern(rest) for symbol, rest in node.items() if symbol]
+        if "" in node:
+            ways.append(r"(?![\p{L}'])")
+        return ways[0] if len(ways) == 1 else "(?:" + "|".join(ways) + ")"
+
+    return pattern(root)
 
 
 def merge_phrases(df: DataFrame, rules: DataFrame, text: F.Column | None = None) -> DataFrame:
     """``(id, tokens)``: words of the text with listed phrases merged into one token.
 
-    Rules are compiled into one regular expression of alternatives, longest
-    rule first, followed by the single-word pattern.  Scanning left to right,
-    each match is the longest rule starting at that word, so a single pass
-    applies rules leftmost-longest without crossing documents.  Matched
-    phrases are then mapped to their replacement.
+    The rules become one regular expression, followed by the single-word
+    pattern.  Scanning left to right, each match is the longest rule starting
+    at that word, so a single pass applies rules leftmost-longest without
+    crossing documents.  Most phrases are replaced by their words joined by
+    ``_``; only other replacements are looked up.
     """
     rows = rules.select("words", "replacement").collect()
     usable = [
@@ -69,24 +88,16 @@ def merge_phrases(df: DataFrame, rules: DataFrame, text: F.Column | None = None)
         if r["words"] and all(regex.fullmatch(r"[\p{L}']+", w) for w in r["words"])
     ]
     text = article_text(df) if text is None else text
-    multi = sorted([u for u in usable if len(u[0]) > 1], key=lambda u: -len(u[0]))
-    single = {u[0][0]: u[1] for u in usable if len(u[0]) == 1}
-    alternatives = [_rule_regex(ws) for ws, _ in multi] + [WORD_PATTERN]
-    pattern = "(?:" + "|".join(alternatives) + ")"
+    multi = [words for words, _ in usable if len(words) > 1]
+    pattern = f"(?:{_phrase_pattern(multi)}|{WORD_PATTERN})" if multi else WORD_PATTERN
     matches = F.regexp_extract_all(text, F.lit(pattern), 0)
-    phrase_map = {" ".join(ws): rep for ws, rep in multi}
-
-    def lit_map(d):
-        return F.create_map(*[F.lit(x) for kv in sorted(d.items()) for x in kv])
-
-    def resolve(tok):
-        out = tok
-        if single:
-            out = F.coalesce(F.try_element_at(lit_map(single), tok), tok)
-        if phrase_map:
-            key = F.array_join(F.regexp_extract_all(tok, F.lit(WORD_PATTERN), 0), " ")
-            out = F.when(tok.rlike(_NON_WORD), F.coalesce(F.try_element_at(lit_map(phrase_map), key), tok)).otherwise(out)
-        return out
+    named = {"_".join(words): replacement for words, replacement in usable if replacement != "_".join(words)}
+
+    def resolve(token):
+        joined = F.regexp_replace(token, _NON_WORD, "_") if multi else token
+        if not named:
+            return joined
+        return F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for item in sorted(named.items()) for x in item]), joined), joined)
 
     return df.select("id", F.transform(matches, resolve).alias("tokens"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.columns import argmax, minmax_scaled, period_key, short_label, trim_space
 from broadsheet.operators.clean import UNKNOWN_REGION
 from broadsheet.operators.cohorts import WAR_END, WAR_START
+from broadsheet.operators.quantiles import exact_quantiles
 from broadsheet.session import materialize
 
 # A document's weights must sum to 1 within this tolerance to be valid.
@@ -397,10 +398,7 @@ def event_topics(means: DataFrame, shares: DataFrame, start: int = 1899, end: in
 def topic_profile(means: DataFrame, dominant: DataFrame, start: int = 1912, end: int = 1921) -> DataFrame:
     """Per period and topic: mean weight, dominant count, quartiles of dominant weights, event flag."""
     dated = dominant.filter(F.col("period").isNotNull())
-    q = dated.groupBy("period", "topic").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.percentile("weight", [0.25, 0.5, 0.75]).alias("_q"),
-    )
+    q = exact_quantiles(dated, ["period", "topic"], "weight", [0.25, 0.5, 0.75]).toDF("period", "topic", "count", "_q")
     j = means.select("period", "topic", "weight").join(q, ["period", "topic"], "left")
     year = F.col("period").cast("int")
     return j.select(

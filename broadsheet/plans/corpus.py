@@ -14,7 +14,7 @@ from broadsheet.operators import clean as cl
 from broadsheet.operators import cohorts as co
 from broadsheet.operators import profile as pr
 from broadsheet.plans import inputs
-from broadsheet.session import output_dir
+from broadsheet.session import materialize, output_dir, replace_output
 from broadsheet.sources import delimited
 from broadsheet.sources.directory import publisher_regions as _publisher_regions
 
@@ -146,23 +146,25 @@ def sample_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the sample's text half as TSV and metadata half as CSV, both ordered by id.
 
-    The sample is written once as Parquet, so both exports and the line-count
-    check read the same rows.
+    The sample is stored once, so both exports and the line-count check read
+    the same rows.  The exports replace those of the last run once their line
+    counts are right.
     """
-    out = output_dir(spark, "build_training_set")
-    sample = co.sample_corpus(inputs.clean(spark, tables_dir), 0.2, 1)
-    sample.write.mode("overwrite").parquet(f"{out}/sample")
-    sample = spark.read.parquet(f"{out}/sample")
+    sample = materialize(co.sample_corpus(inputs.clean(spark, tables_dir), 0.2, 1), spark, "build_training_set")
     text, meta = co.split_text_meta(sample)
     text = text.select("id", delimited.one_line(F.col("title")).alias("title"),
                        delimited.one_line(F.col("content")).alias("content"))
-    delimited.write_lines(text, f"{out}/text", "\t", ["id"])
-    delimited.write_table(meta.orderBy("id"), f"{out}/meta", compression=None)
     n = sample.count()
-    for part in ("text", "meta"):
-        lines = delimited.count_lines(spark, f"{out}/{part}")
-        if lines != n:
-            raise RuntimeError(f"{part} export has {lines} lines for {n} sampled articles")
+
+    def write(path: str) -> None:
+        delimited.write_lines(text, f"{path}/text", "\t", ["id"])
+        delimited.write_table(meta.orderBy("id"), f"{path}/meta", compression=None)
+        for part in ("text", "meta"):
+            lines = delimited.count_lines(spark, f"{path}/{part}")
+            if lines != n:
+                raise RuntimeError(f"{part} export has {lines} lines for {n} sampled articles")
+
+    replace_output(spark, "training_set", write)
     return text
 
 

@@ -98,7 +98,7 @@ def fit_model(
 ) -> tuple[FittedModel, DataFrame]:
     """Fit a model on text prepared in the standard way; return the fit and its topic keys."""
     steps = standard_steps(wl.phrase_rules(word_lists), wl.stop_words(word_lists))
-    fitted = fit_prepared(spark, training, steps, k, path or output_dir(spark, name), seed, max_iter)
+    fitted = fit_prepared(spark, training, steps, k, path or output_dir(spark, f"models/{name}"), seed, max_iter)
     return fitted, spark.read.parquet(f"{fitted.path}/topic_keys")
 
 

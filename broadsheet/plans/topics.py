@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from broadsheet.operators import topics as tp
 from broadsheet.operators.cohorts import cohort_names
 from broadsheet.plans import inputs
-from broadsheet.session import materialize, output_dir
+from broadsheet.session import materialize, output_dir, replace_output
 from broadsheet.sources import delimited
 from broadsheet.sources import word_lists as wl
 from broadsheet.sources.topic_files import parse_topic_matrix
@@ -224,10 +224,10 @@ def drop_noise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the yearly series as one ordered headerless CSV file and read it back numbered."""
-    out = output_dir(spark, "export_ordered_series")
     series = mean_topic_weight(spark, tables_dir).select("period", "topic", "weight")
-    delimited.write_csv_ordered(series, out, ["period", "topic"], single_file=True)
-    lines = delimited.read_numbered_lines(spark, f"{out}/*.csv")
+    out = replace_output(spark, "yearly_topic_series", lambda path: delimited.write_csv_ordered(series, path, ["period", "topic"], single_file=True))
+    # stored, so that these rows outlive the next export
+    lines = materialize(delimited.read_numbered_lines(spark, f"{out}/*.csv"), spark, "export_ordered_series")
     parts = F.split("line", ",")
     return lines.select(
         "line_no",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +75,29 @@ class Scratch:
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def replace_output(spark: SparkSession, name: str, write: Callable[[str], None]) -> str:
+    """Write output ``name`` anew and put it in place of the earlier one; returns its lasting path.
+
+    ``write`` fills a new folder beside the old output.  Only when it has
+    finished do the two change places, so a failed run leaves the old output
+    whole.  The earlier output is kept under ``replaced``, for its owner to
+    remove.
+    """
+    base, run = f"{shared_dir(spark)}/broadsheet/exports", uuid.uuid4().hex
+    target, staged, old = f"{base}/{name}", f"{base}/unfinished/{run}/{name}", f"{base}/replaced/{run}/{name}"
+    write(staged)
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path
+    files = path(base).getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(path(target)):
+        files.mkdirs(path(old).getParent())
+        if not files.rename(path(target), path(old)):
+            raise OSError(f"cannot move {target} aside")
+    if not files.rename(path(staged), path(target)):
+        raise OSError(f"cannot move the new output to {target}")
+    return target
+
+
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one archive table, stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

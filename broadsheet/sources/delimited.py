@@ -98,9 +98,7 @@ def write_csv_ordered(df: DataFrame, path: str, order_by: list[str], single_file
     ``single_file`` gathers the sorted rows into one file; use it only for
     results of bounded size, such as per-period series.
     """
-    sorted_df = df.orderBy(*order_by)
-    if single_file:
-        sorted_df = sorted_df.coalesce(1)
+    sorted_df = df.repartition(1).sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
     sorted_df.write.mode("overwrite").option("header", "false").csv(path)
 
 
