@@ -21,6 +21,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -136,7 +137,7 @@ def encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 lists = [tokens(text) for text in values]
                 first = np.cumsum([0, *map(len, lists)])
                 words = [word for sequence in lists for word in sequence]
-                numbers = np.fromiter((known.numbers.get(word, missing) for word in words), np.int32, len(words))
+                numbers = np.fromiter(map(known.numbers.get, words, repeat(missing)), np.int32, len(words))
                 codes = classes[numbers].astype(np.int32)
                 rare = np.flatnonzero(numbers == missing)
                 codes[rare] = [ending(words[place]) for place in rare.tolist()]
@@ -177,30 +178,34 @@ class Model:
     def add_expected(self, codes: np.ndarray, begin: np.ndarray, length: np.ndarray, inner: np.ndarray, counts: np.ndarray) -> None:
         """Add the expected counts of some runs of ``codes``, sorted from the longest down."""
         active = len(length) - np.searchsorted(length[::-1], np.arange(length[0]), side="right")
-        forward, ahead = [], []
-        state = self.starts[inner]
-        for step, n in enumerate(active.tolist()):
-            odds = self.classes[codes[begin[:n] + step]]
-            state = (state[:n] @ self.moves if step else state) * odds
-            total = state.sum(axis=1, keepdims=True)
-            state = state / total
-            forward.append(state)
-            ahead.append(odds / total)
-        backward = np.ones_like(forward[-1])
-        for step in range(len(active) - 1, -1, -1):
-            n = active[step]
-            expected = forward[step] * backward
-            # np.bincount sums in one sweep where np.add.at would go row by row
-            places = codes[begin[:n] + step]
-            forward[step] = (places, expected)
-            if step:
-                odds = ahead[step] * backward
-                counts[2 : 2 + STATES] += forward[step - 1][:n].T @ odds * self.moves
-                backward = np.concatenate([odds @ self.moves.T, np.ones((active[step - 1] - n, STATES))])
-        np.add.at(counts, inner, forward[0][1])
-        places, expected = (np.concatenate(parts) for parts in zip(*forward))
+        edges = np.append(0, np.cumsum(active))
+        places = np.concatenate([codes[begin[:n] + step] for step, n in enumerate(active.tolist())])
+        # one row per state, and the runs' tokens side by side, step after step
+        odds = np.ascontiguousarray(self.classes.astype(np.float32)[places].T)
+        back = self.moves.astype(np.float32)
+        onward = np.ascontiguousarray(back.T)
+        expected = np.empty_like(odds)
+        state = self.starts[inner].T.astype(np.float32)
+        for step, (left, right) in enumerate(zip(edges, edges[1:])):
+            state = (onward @ state[:, : right - left] if step else state) * odds[:, left:right]
+            total = state.sum(axis=0)
+            state /= total
+            odds[:, left:right] /= total
+            expected[:, left:right] = state
+        moved = np.zeros((STATES, STATES))
+        backward = np.ones((STATES, active[-1]), np.float32)
+        for step in range(len(active) - 1, 0, -1):
+            before, left, right = edges[step - 1 : step + 2]
+            ahead = odds[:, left:right] * backward
+            expected[:, left:right] *= backward
+            moved += expected[:, before : before + right - left] @ ahead.T
+            backward = np.ones((STATES, left - before), np.float32)
+            backward[:, : right - left] = back @ ahead
+        expected[:, : edges[1]] *= backward
+        np.add.at(counts, inner, expected[:, : edges[1]].T)
+        counts[2 : 2 + STATES] += moved * self.moves
         for number in range(STATES):
-            counts[2 + STATES :, number] += np.bincount(places, expected[:, number], len(self.classes))
+            counts[2 + STATES :, number] += np.bincount(places, expected[number], len(self.classes))
 
     def log10_likelihood(self, texts: list[np.ndarray]) -> np.ndarray:
         """Exact log10 probability of each sequence of classes, by the scaled forward recursion."""

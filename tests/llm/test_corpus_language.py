@@ -124,7 +124,7 @@ def test_training_never_makes_the_texts_less_likely():
         assert after > before - 0.5
         counts = np.zeros((2 + language_model.STATES + 12, language_model.STATES))
         model.add_expected(codes, np.arange(20) * 160, np.full(20, 160), np.zeros(20, int), counts)
-        assert math.isclose(counts[2 + language_model.STATES :].sum(), len(codes))
+        assert math.isclose(counts[2 + language_model.STATES :].sum(), len(codes), rel_tol=1e-5)
         before, model = after, language_model.Model.from_counts(counts, shares)
     assert after > len(codes) * math.log10(1 / 12) + 300
 
