@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.words import keyed_texts, slices
+from broadsheet.llm.words import keep_aside, keyed_texts, slices
 from broadsheet.session import Scratch
 
 #: Labelled examples per label, drawn by a hash of the id: the bound of the index.
@@ -35,28 +35,29 @@ def terms_of(text: bytes) -> list[bytes]:
     return text.lower().translate(_LETTERS).split()
 
 
-def telling_terms(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
-    """Terms whose presence depends most on the label.
+def telling_terms(examples: DataFrame, toxic: int, clean: int) -> list[bytes]:
+    """Terms whose presence depends most on the label, of ``toxic`` and ``clean`` examples ``(row, text, toxic)``.
 
     A term counts once for each word that it follows, so that the words of a
     text with many copies don't pass for telling ones.
     """
-    counts, seen = (Counter(), Counter()), (set(), set())
-    for text, label in zip(texts, toxic, strict=True):
-        own = terms_of(text)
-        new = {pair for pair in zip([b"", *own], own) if pair not in seen[label]}
-        seen[label].update(new)
-        counts[label].update({term for _, term in new})
-    n1, n0 = int(toxic.sum()), int((1 - toxic).sum())
-    scores = []
-    for term in counts[0].keys() | counts[1].keys():
-        a, b = counts[1][term], counts[0][term]
-        if a + b >= LEAST_EXAMPLES:
-            rest = (n1 + n0) - (a + b)
-            chi = (n1 + n0) * (a * (n0 - b) - b * (n1 - a)) ** 2 / max(1, (a + b) * rest * n1 * n0)
-            if chi >= TELLING:
-                scores.append((-chi, term))
-    return [term for _, term in sorted(scores)[:TERMS]]
+
+    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch):
+                pairs = [set(zip([b"", *own], own)) for own in map(terms_of, texts)]
+                own = pa.array(np.repeat(np.arange(len(texts)), [len(found) for found in pairs]))
+                words = [pa.array([pair[side] for found in pairs for pair in found], pa.binary()) for side in (0, 1)]
+                yield pa.RecordBatch.from_arrays([part.column("row").take(own), part.column("toxic").take(own), *words], names=["row", "toxic", "before", "term"])
+
+    # the first text with a pair stands for all of them
+    pairs = examples.mapInArrow(followed, "row long, toxic int, before binary, term binary").groupBy("toxic", "before", "term").agg(F.min("row").alias("row"))
+    held = pairs.select("toxic", "term", "row").distinct().groupBy("term").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
+    both = (F.col("a") + F.col("b")).cast("double")
+    deviation = F.pow(F.col("a") * (clean - F.col("b")) - F.col("b") * (toxic - F.col("a")), 2.0)
+    chi = (toxic + clean) * deviation / F.greatest(F.lit(1.0), both * (toxic + clean - both) * toxic * clean)
+    found = held.filter(both >= LEAST_EXAMPLES).select("term", chi.alias("chi")).filter(F.col("chi") >= TELLING)
+    return [bytes(row.term) for row in found.orderBy(F.desc("chi"), "term").limit(TERMS).collect()]
 
 
 def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,10 +135,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | Non
     drawn = [row for label in (0, 1) for row in known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES).collect()]
     schema = "doc_id long, toxic int"
     chosen = documents.sparkSession.createDataFrame(drawn, schema).dropDuplicates(["doc_id"])
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").orderBy("doc_id").limit(2 * EXAMPLES).collect()
-    examples = [bytes(row.text) for row in rows]
-    toxic = np.array([row.toxic for row in rows], int)
-    terms = {term: number for number, term in enumerate(telling_terms(examples, toxic))} if rows else {}
+    # texts stay in Spark; the driver gets the telling terms and the examples' counts of them
+    examples = scratch.store(texts.join(F.broadcast(chosen), "doc_id").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_hash", "toxic", "text").orderBy("doc_id", "text_hash").limit(2 * EXAMPLES))
+    sizes = {row.toxic: row["count"] for row in examples.groupBy("toxic").count().collect()}
+    terms = {term: number for number, term in enumerate(telling_terms(examples.select("row", "toxic", "text"), sizes.get(1, 0), sizes.get(0, 0)))}
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,11 +159,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | Non
         return {term: float(weight / length) for term, weight in weights.items()}
 
     index = None
+    rows = examples.select("row", "doc_id", "text_hash", "toxic").join(counted.select("doc_id", "text_hash", "terms", "counts").dropDuplicates(["doc_id", "text_hash"]), ["doc_id", "text_hash"]).orderBy("doc_id", "text_hash", "row").collect()
     if rows:
-        vectors = []
-        for text in examples:
-            own = sorted(Counter(terms[term] for term in terms_of(text) if term in terms).items())
-            vectors.append(vector([term for term, _ in own], [count for _, count in own]))
+        toxic = np.array([row.toxic for row in rows], int)
+        vectors = [vector(row.terms, row.counts) for row in rows]
         importance = np.array([totals[label] / max(1, int((toxic == label).sum())) for label in toxic])
         index = ExampleIndex(vectors, [row.doc_id for row in rows], toxic, importance)
 
@@ -184,8 +184,12 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | Non
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents whose score is below ``threshold``."""
-    scores = score_toxicity(documents, labels)
-    toxic = scores.filter(F.col("score") >= threshold).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return documents.join(toxic, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), "left_anti")
+    """The documents whose score is below ``threshold``, with all their columns."""
+
+    def drop(texts: DataFrame) -> DataFrame:
+        scores = score_toxicity(texts, labels)
+        toxic = scores.filter(F.col("score") >= threshold).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+        text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+        return texts.join(toxic, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), "left_anti")
+
+    return keep_aside(documents, ["doc_id", "text"], drop)

@@ -6,7 +6,7 @@ feed and carriage return.  Word sequences are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,18 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce(doc_id, F.lit(-1)).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text"), doc_id.isNull().alias("no_id"))
 
 
+def keep_aside(documents: DataFrame, names: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` on the columns ``names`` of ``documents`` alone; all other columns come back unchanged.
+
+    ``work`` gets the others in one column, which it must pass on, so their
+    names can't clash with those it uses itself.
+    """
+    others = [name for name in documents.columns if name not in names]
+    held = F.struct(*(F.col(f"`{name}`") for name in others)) if others else F.lit(None)
+    result = work(documents.select(*(name for name in names if name in documents.columns), held.alias("kept_aside")))
+    return result.select(*(F.col("kept_aside")[name].alias(name) if name in others else F.col(name) for name in documents.columns))
+
+
 def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut a batch into row ranges of bounded text size; null texts become empty."""
     texts = [value or b"" for value in batch.column(text).to_pylist()]
