@@ -64,8 +64,8 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[t
     (words).  Each leaf takes whole documents in an order drawn anew for each
     epoch, as long as the tokens before a document are within its budget.
 
-    Returns the documents with ``_epoch`` (from 0) and ``_tokens``; a document
-    comes once per epoch that takes it.  Null values form a branch of their
+    Returns the documents with ``_epoch`` (from 0) and ``_tokens``, which
+    replace columns of these names; a document comes once per epoch that takes it.  Null values form a branch of their
     own, and documents without words are never taken.  Repeated rows count
     each.  Only the leaves' totals reach Spark's driver: their number is that
     of the sources.
@@ -74,7 +74,9 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[t
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = F.size(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != ""))
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("_epoch"), F.col("doc_id"), F.xxhash64(text)), F.lit(1 << 52))
-    keyed = documents.withColumns({f"_{name}": value.cast("string") for name, value in levels.items()}).withColumn("_tokens", words.cast("long")).filter("_tokens > 0")
+    # the documents' own columns travel in one, so that no name clashes with those used here
+    own = F.struct(*(F.col(f"`{name}`") for name in documents.columns if name not in ("_epoch", "_tokens"))).alias("_row")
+    keyed = documents.select("doc_id", "text", own, *(value.cast("string").alias(f"_{name}") for name, value in levels.items()), words.cast("long").alias("_tokens")).filter("_tokens > 0")
     path = [f"_{name}" for name in levels]
     dealt = keyed.withColumn("_epoch", F.explode(F.array(*(F.lit(epoch) for epoch in range(epochs))))).withColumn("_drawn", drawn).withColumn("_range", F.floor(F.col("_drawn") / ((1 << 52) / RANGES)).cast("int"))
     sizes = scratch.store(dealt.groupBy(*path, "_epoch", "_range").agg(F.sum("_tokens").alias("tokens")))
@@ -96,8 +98,8 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[t
     ranges = scratch.store(ranges)
     ends = ranges.filter("before + tokens > budget")
     whole = ranges.filter("before + tokens <= budget").groupBy(*path).agg(F.max(F.struct("_epoch", "_range")).alias("last"))
-    taken = dealt.join(whole, same(dealt, whole, path)).filter(F.struct("_epoch", "_range") <= F.col("last")).select(*documents.columns, "_epoch", "_tokens")
-    partly = dealt.join(ends, same(dealt, ends, [*path, "_epoch", "_range"])).select(*documents.columns, *(dealt[name] for name in [*path, "_epoch", "_range", "_drawn", "_tokens"]), "before", "budget")
+    taken = dealt.join(whole, same(dealt, whole, path)).filter(F.struct("_epoch", "_range") <= F.col("last")).select("_row", "_epoch", "_tokens")
+    partly = dealt.join(ends, same(dealt, ends, [*path, "_epoch", "_range"])).select("doc_id", "_row", *(dealt[name] for name in [*path, "_epoch", "_range", "_drawn", "_tokens"]), "before", "budget")
     inside = Window.partitionBy(*path, "_epoch", "_range").orderBy("_drawn", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    cut = partly.withColumn("_ahead", F.coalesce(F.sum("_tokens").over(inside), F.lit(0))).filter("before + _ahead < budget").select(*documents.columns, "_epoch", "_tokens")
-    return taken.unionByName(cut)
+    cut = partly.withColumn("_ahead", F.coalesce(F.sum("_tokens").over(inside), F.lit(0))).filter("before + _ahead < budget").select("_row", "_epoch", "_tokens")
+    return taken.unionByName(cut).select("_row.*", "_epoch", "_tokens")

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from broadsheet.llm.components import connected_components
-from broadsheet.llm.words import KEY, hash_words, keyed_texts, mix, sequence_hashes, slices
+from broadsheet.llm.words import KEY, hash_words, keep_aside, keyed_texts, mix, sequence_hashes, slices
 from broadsheet.session import Scratch
 
 SHINGLE = 5
@@ -280,8 +280,13 @@ def keep_one_of_each(documents: DataFrame, percent: int = 80) -> DataFrame:
     """The documents without near duplicates: of each group the row with the smallest id stays.
 
     Groups are told apart by their texts, so unrelated texts stay even if they
-    share an id or have none.  Texts without words all stay.
+    share an id or have none.  Texts without words all stay, and so do all
+    columns of the rows kept.
     """
+    return keep_aside(documents, ["doc_id", "text"], lambda texts: _first_of_each(texts, percent))
+
+
+def _first_of_each(documents: DataFrame, percent: int) -> DataFrame:
     scratch = Scratch(documents.sparkSession, "near-duplicates")
     rows = scratch.store(grouped_rows(documents, percent, scratch).filter("n_shingles > 0"))
     first = rows.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY)).alias("first"))

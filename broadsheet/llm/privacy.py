@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.spans import bind, labelled, match_spans, replace_spans, span_text
+from broadsheet.llm.words import keep_aside
 from broadsheet.session import Scratch
 
 #: A match starts where the last one ended or at the start of a run, so long runs are tried once.
@@ -99,7 +100,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """Add each document's personal data to its columns.
 
     ``email``, ``ip``, ``card`` and ``phone`` are arrays of spans found by
-    pattern, and ``terms`` holds the spans of revealing terms.  A term that
+    pattern, and ``terms`` holds the spans of revealing terms; they replace
+    columns of these names.  A term that
     discloses an entity does so in every text, so all its places are found,
     with or without the entity.  Null texts count as empty; other columns pass
     through unchanged.
@@ -127,10 +129,13 @@ def _all_spans() -> tuple[Column, Column]:
 
 
 def sanitise(documents: DataFrame) -> DataFrame:
-    """The documents with personal data and revealing terms replaced by their kinds, such as ``[EMAIL]``."""
-    found = find_personal_data(documents)
+    """The documents with personal data and revealing terms replaced by their kinds, such as ``[EMAIL]``.
+
+    Only ``text`` changes; the other columns come back as they were.
+    """
     _, spans = _all_spans()
-    return found.withColumn("text", replace_spans(F.col("text"), F.sort_array(spans))).select(*documents.columns)
+    replaced = replace_spans(F.col("text"), F.sort_array(spans))
+    return keep_aside(documents, ["doc_id", "text"], lambda texts: find_personal_data(texts).withColumn("text", replaced))
 
 
 def personal_data_report(documents: DataFrame) -> DataFrame:
