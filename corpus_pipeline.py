@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.llm import jobs, mixing, near_duplicates, packing, privacy, toxicity
+from broadsheet.llm.words import keep_aside
 from broadsheet.session import Scratch, load
 
 
@@ -31,7 +32,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents so that domains, languages and sources get their weights."""
-    return mixing.mix_sources(docs, jobs.source_tree(), jobs.DOMAIN_WEIGHTS, power=jobs.SIZE_POWER).select(*docs.columns)
+    mix = lambda texts: mixing.mix_sources(texts, jobs.source_tree(), jobs.DOMAIN_WEIGHTS, power=jobs.SIZE_POWER)
+    return keep_aside(docs, ["doc_id", "text", "lang", "source"], mix)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
