@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.columns import unit_hash
@@ -22,6 +22,22 @@ def sample_corpus(df: DataFrame, fraction: float = 0.2, seed: int = 1, key: str
     return df.filter(unit_hash(F.col(key), seed) < fraction)
 
 
+def sample_balance(clean: DataFrame, fraction: float = 0.2, seed: int = 1) -> DataFrame:
+    """How well :func:`sample_corpus` represents the corpus by year, region, publisher and advertisement flag.
+
+    One row ``(dimension, value, articles, sampled, corpus_share,
+    sample_share)`` per value that occurs, all counted in one pass; missing
+    values are the text ``null``.
+    """
+    values = {"year": F.date_format("date", "yyyy"), "region": F.col("region"), "publisher": F.col("publisher"), "ads": F.col("ads").cast("string")}
+    listed = F.array(*(F.struct(F.lit(name).alias("dimension"), F.coalesce(value, F.lit("null")).alias("value")) for name, value in values.items()))
+    counts = clean.select((unit_hash(F.col("id"), seed) < fraction).alias("drawn"), F.inline(listed)).groupBy("dimension", "value").agg(
+        F.count("*").alias("articles"), F.count_if("drawn").alias("sampled")
+    )
+    share = lambda name: F.try_divide(name, F.sum(name).over(Window.partitionBy("dimension")))
+    return counts.withColumns({"corpus_share": share("articles"), "sample_share": share("sampled")})
+
+
 def split_text_meta(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The text half ``(id, title, content)`` and the metadata half ``(id, publisher, region, date, ads)``."""
     return (

@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 from broadsheet.functions.columns import minmax_scaled, unit_hash
 
 
-def topic_correlation(series: DataFrame) -> DataFrame:
-    """Pearson correlation of every topic pair ``a < b`` over the periods.
+def topic_correlation(series: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Pearson correlation of every topic pair ``a < b`` over the periods, within each group ``by``.
 
     Series are centred per topic first; the correlation is the sum of
     products of deviations over the root of the sums of squares, null (no
     error) for a constant series or fewer than two periods.
     """
-    per_topic = Window.partitionBy("topic")
+    per_topic = Window.partitionBy(*by, "topic")
     centred = series.select(
-        "period", "topic", (F.col("weight") - F.avg("weight").over(per_topic)).alias("d"),
+        *by, "period", "topic", (F.col("weight") - F.avg("weight").over(per_topic)).alias("d"),
         (F.min("weight").over(per_topic) < F.max("weight").over(per_topic)).alias("varies"),
     )
-    a = centred.select("period", F.col("topic").alias("topic_a"), F.col("d").alias("da"), F.col("varies").alias("va"))
-    b = centred.select("period", F.col("topic").alias("topic_b"), F.col("d").alias("db"), F.col("varies").alias("vb"))
-    j = a.join(b, "period").filter(F.col("topic_a") < F.col("topic_b"))
-    agg = j.groupBy("topic_a", "topic_b").agg(
+    a = centred.select(*by, "period", F.col("topic").alias("topic_a"), F.col("d").alias("da"), F.col("varies").alias("va"))
+    b = centred.select(*by, "period", F.col("topic").alias("topic_b"), F.col("d").alias("db"), F.col("varies").alias("vb"))
+    j = a.join(b, [*by, "period"]).filter(F.col("topic_a") < F.col("topic_b"))
+    agg = j.groupBy(*by, "topic_a", "topic_b").agg(
         F.sum(F.col("da") * F.col("db")).alias("sab"),
         F.sum(F.col("da") * F.col("da")).alias("saa"),
         F.sum(F.col("db") * F.col("db")).alias("sbb"),
@@ -38,7 +38,26 @@ def topic_correlation(series: DataFrame) -> DataFrame:
     denom = F.sqrt(F.col("saa") * F.col("sbb"))
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sab") / denom))
     corr = F.when((F.col("n_periods") >= 2) & F.col("vary") & (denom > 0), clamped)
-    return agg.select("topic_a", "topic_b", corr.alias("corr"), "n_periods")
+    return agg.select(*by, "topic_a", "topic_b", corr.alias("corr"), "n_periods")
+
+
+def correlation_periods(series: DataFrame, years: int = 10, least_months: int = 24) -> DataFrame:
+    """The ``years`` in which each topic pair of a monthly series moved together, or apart, most strongly.
+
+    A window begins in every year that has a month, and counts if it holds
+    ``least_months`` months of the series.  Returns ``(topic_a, topic_b,
+    start, months, corr, overall)`` with the earliest of the strongest
+    windows, and the correlation over the whole range beside it.
+    """
+    months = series.select("period").distinct().withColumn("year", F.substring("period", 1, 4).cast("int"))
+    starts = months.select(F.col("year").alias("start")).distinct()
+    windows = months.join(starts, F.col("year").between(F.col("start"), F.col("start") + years - 1)).select("start", "period")
+    enough = windows.groupBy("start").count().filter(F.col("count") >= least_months).select("start")
+    within = topic_correlation(series.select("period", "topic", "weight").join(windows.join(enough, "start"), "period"), ("start",))
+    strength = F.struct((-F.round(F.abs("corr"), 9)).alias("less"), "start", F.col("n_periods").alias("months"), "corr")
+    best = within.filter("corr is not null").groupBy("topic_a", "topic_b").agg(F.min(strength).alias("best"))
+    overall = topic_correlation(series).select("topic_a", "topic_b", F.col("corr").alias("overall"))
+    return overall.join(best, ["topic_a", "topic_b"], "left").select("topic_a", "topic_b", "best.start", "best.months", "best.corr", "overall")
 
 
 def correlated_pairs(corr: DataFrame, n: int = 5) -> DataFrame:

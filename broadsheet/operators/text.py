@@ -278,6 +278,22 @@ def prune_vocabulary(vocab: DataFrame, n_docs: int, min_idf: float = 0.0, max_id
     return numbered.select("term_id", "term", "tf", "df", "idf")
 
 
+def word_history(tokens: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(term, year, count, articles, share)``: the use of each of ``terms`` in each year.
+
+    ``tokens`` is ``(year, tokens)``, one row per article.  ``share`` is the
+    word's part of all tokens of its year.  An article's tokens are sorted
+    first, so its first use of a word is seen in passing and nothing has to be
+    grouped by article.
+    """
+    ordered = tokens.filter("year is not null").select("year", F.array_sort("tokens").alias("_t"))
+    first = lambda token, at: F.coalesce(F.get("_t", at - 1) != token, F.lit(True))
+    uses = ordered.select("year", F.inline(F.transform("_t", lambda token, at: F.struct(token.alias("term"), first(token, at).alias("first")))))
+    counts = uses.groupBy("term", "year").agg(F.count("*").alias("count"), F.count_if("first").alias("articles"))
+    totals = ordered.groupBy("year").agg(F.sum(F.size("_t")).alias("_total"))
+    return counts.join(terms.select("term"), "term", "left_semi").join(totals, "year").select("term", "year", "count", "articles", (F.col("count") / F.col("_total")).alias("share"))
+
+
 def term_counts(tokens: DataFrame) -> DataFrame:
     """``(id, term, tf)``: occurrences of each term in each document."""
     return tokens.select("id", F.explode("tokens").alias("term")).groupBy("id", "term").agg(

@@ -452,6 +452,23 @@ def noise_topics(labels: DataFrame, label: str = "bad ocr") -> DataFrame:
     return labels.filter(F.lower(trim_space("label")) == label.lower()).select("topic")
 
 
+def find_noise_topics(valid: DataFrame, quality: DataFrame, key_words: DataFrame, dictionary: DataFrame, labels: DataFrame) -> DataFrame:
+    """Topics by the share of unknown words in their articles, each article weighing as much as the topic does in it.
+
+    ``quality`` has ``(id, n_tokens, n_unknown)`` and ``key_words`` ``(topic,
+    words)``, of which ``unknown_keys`` counts those missing from the
+    dictionary.  Topics of OCR errors come first.
+    """
+    weights = valid.join(quality, "id").select(F.posexplode("theta").alias("topic", "w"), "n_tokens", "n_unknown")
+    share = F.try_divide(F.sum(F.col("w") * F.col("n_unknown")), F.sum(F.col("w") * F.col("n_tokens")))
+    shares = weights.groupBy("topic").agg(share.alias("unknown_share"))
+    words = key_words.select("topic", F.explode("words").alias("word")).select("topic", F.lower("word").alias("term"))
+    unknown = words.join(dictionary, "term", "left_anti").groupBy("topic").agg(F.count("*").alias("n"))
+    order = Window.orderBy(F.round("unknown_share", 9).desc_nulls_last(), "topic")
+    joined = key_words.select("topic").join(shares, "topic", "left").join(unknown, "topic", "left").join(labels, "topic", "left")
+    return joined.select("topic", F.row_number().over(order).alias("rank"), "unknown_share", F.coalesce("n", F.lit(0)).cast("int").alias("unknown_keys"), "label")
+
+
 def drop_noise_documents(clean: DataFrame, valid: DataFrame, noise: DataFrame) -> DataFrame:
     """Clean articles except those whose valid weights are dominated by a noise topic."""
     noisy = valid.join(F.broadcast(noise), "topic", "left_semi").select("id")

@@ -143,6 +143,10 @@ def sample_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co.sample_corpus(inputs.clean(spark, tables_dir), 0.2, 1)
 
 
+def sample_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return co.sample_balance(inputs.clean(spark, tables_dir), 0.2, 1)
+
+
 def build_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the sample's text half as TSV and metadata half as CSV, both ordered by id.
 

@@ -296,6 +296,20 @@ SELECT id, regexp_replace(title, '[\\t\\r\\n]', ' ', 'g') AS title,
        regexp_replace(content, '[\\t\\r\\n]', ' ', 'g') AS content
 FROM sample"""
 
+SAMPLE_BALANCE = f"""
+WITH {CLEAN_CTE}, {SAMPLE_CTE},
+flagged AS (SELECT *, id IN (SELECT id FROM sample) AS drawn FROM clean_corpus),
+listed AS (
+  SELECT 'year' AS dimension, coalesce(strftime(date, '%Y'), 'null') AS value, drawn FROM flagged
+  UNION ALL SELECT 'region', coalesce(region, 'null'), drawn FROM flagged
+  UNION ALL SELECT 'publisher', coalesce(publisher, 'null'), drawn FROM flagged
+  UNION ALL SELECT 'ads', coalesce(ads::VARCHAR, 'null'), drawn FROM flagged
+)
+SELECT dimension, value, count(*)::BIGINT AS articles, count(*) FILTER (WHERE drawn)::BIGINT AS sampled,
+       count(*) / (SELECT count(*) FROM clean_corpus) AS corpus_share,
+       count(*) FILTER (WHERE drawn) / nullif((SELECT count(*) FROM sample), 0) AS sample_share
+FROM listed GROUP BY 1, 2"""
+
 BUILD_COHORTS = f"""
 WITH {CLEAN_CTE}
 SELECT 'wwi' AS cohort, id, title, content FROM clean_corpus

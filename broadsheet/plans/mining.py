@@ -9,12 +9,18 @@ from broadsheet.operators import similarity as sm
 from broadsheet.operators import topics as tp
 from broadsheet.plans import inputs
 from broadsheet.plans.topics import _valid, monthly_topic_weight, topic_share
+from broadsheet.session import materialize
 
 
 def topic_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mn.topic_correlation(monthly_topic_weight(spark, tables_dir))
 
 
+def correlation_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    series = materialize(monthly_topic_weight(spark, tables_dir), spark, "monthly_topic_weight")
+    return mn.correlation_periods(series)
+
+
 def correlated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mn.correlated_pairs(topic_correlation(spark, tables_dir), 5)
 

@@ -93,6 +93,15 @@ def prune_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.prune_vocabulary(tx.build_vocabulary(kept), kept.count(), 0.0, 8.0)
 
 
+def word_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly use of every vocabulary word, to check topic trends against the text."""
+    clean = materialize(inputs.clean(spark, tables_dir), spark, "clean")
+    stop = wl.stop_words(inputs.word_lists(spark, tables_dir))
+    kept = materialize(tx.remove_stopwords(tx.tokenize(clean), stop), spark, "kept_tokens")
+    terms = tx.prune_vocabulary(tx.build_vocabulary(kept), kept.count(), 0.0, 8.0)
+    return tx.word_history(kept.join(clean.select("id", F.date_format("date", "yyyy").alias("year")), "id"), terms)
+
+
 def bag_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = _kept_tokens(spark, tables_dir)
     pruned = tx.prune_vocabulary(tx.build_vocabulary(kept), kept.count(), 0.0, 8.0)
@@ -113,6 +122,17 @@ def ocr_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.ocr_quality(_tokens(spark, tables_dir), wl.dictionary(inputs.word_lists(spark, tables_dir)))
 
 
+def find_noise_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics made of OCR errors, found by the unknown words of their articles."""
+    from broadsheet.plans.topics import _valid
+
+    clean = materialize(inputs.clean(spark, tables_dir), spark, "clean")
+    lists = inputs.word_lists(spark, tables_dir)
+    words = read_topic_keys(inputs.topic_keys(spark, tables_dir)).select("topic", "words")
+    quality = tx.ocr_quality(tx.tokenize(clean), wl.dictionary(lists))
+    return tp.find_noise_topics(_valid(spark, tables_dir, clean), quality, words, wl.dictionary(lists), wl.topic_labels(lists))
+
+
 def _corrections(spark: SparkSession, tables_dir: str, tokens: DataFrame) -> DataFrame:
     vocab = tx.unigram_counts(tokens).select(F.col("w").alias("token"), F.col("n").alias("occurrences"))
     return tx.correct_spelling(vocab, wl.dictionary(inputs.word_lists(spark, tables_dir)), 2)

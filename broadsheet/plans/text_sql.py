@@ -1,7 +1,7 @@
 """DuckDB statements of what the text jobs return."""
 
 from broadsheet.plans.corpus_sql import CLEAN_CTE
-from broadsheet.plans.topics_sql import WEIGHTS_CTE
+from broadsheet.plans.topics_sql import LABEL_TOPICS, WEIGHTS_CTE
 
 _TRIM = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
 
@@ -85,6 +85,30 @@ SELECT t.id, coalesce(c.n, 0)::INTEGER AS n_tokens, coalesce(c.unknown, 0)::INTE
        CASE WHEN coalesce(c.n, 0) > 0 THEN c.unknown / c.n END AS unknown_share
 FROM tokens t LEFT JOIN c USING (id)"""
 
+WORD_HISTORY = f"""
+WITH {TOKENS_CTE},
+uses AS (SELECT strftime(c.date, '%Y') AS year, k.id, unnest(k.tokens) AS term FROM kept k JOIN clean_corpus c USING (id) WHERE c.date IS NOT NULL),
+totals AS (SELECT year, count(*) AS total FROM uses GROUP BY year)
+SELECT term, year, count(*)::BIGINT AS count, count(DISTINCT id)::BIGINT AS articles, count(*) / any_value(total) AS share
+FROM uses JOIN totals USING (year) WHERE term IN (SELECT term FROM pruned) GROUP BY term, year"""
+
+FIND_NOISE_TOPICS = f"""
+WITH {TOKENS_CTE}, {WEIGHTS_CTE.removeprefix(CLEAN_CTE).removeprefix(",")},
+ocr AS (
+  SELECT t.id, count(u.term) AS n, count(u.term) FILTER (WHERE d.term IS NULL) AS unknown
+  FROM tokens t LEFT JOIN (SELECT id, unnest(tokens) AS term FROM tokens) u USING (id) LEFT JOIN dictionary d ON d.term = u.term GROUP BY t.id
+),
+unknown_shares AS (
+  SELECT topic, sum(w * unknown) / nullif(sum(w * n), 0) AS unknown_share
+  FROM (SELECT id, unnest(theta) AS w, unnest(range(len(theta))) AS topic FROM valid) JOIN ocr USING (id) GROUP BY topic
+),
+key_list AS (SELECT topic, lower(unnest(string_split(regexp_replace(words, '^\\s+|\\s+$', '', 'g'), ' '))) AS word FROM topic_keys),
+unknown_words AS (SELECT topic, count(*) AS n FROM key_list WHERE word <> '' AND word NOT IN (SELECT term FROM dictionary) GROUP BY topic),
+named AS ({LABEL_TOPICS})
+SELECT k.topic::INTEGER AS topic, row_number() OVER (ORDER BY round(s.unknown_share, 9) DESC NULLS LAST, k.topic)::INTEGER AS rank,
+       s.unknown_share, coalesce(u.n, 0)::INTEGER AS unknown_keys, l.label
+FROM topic_keys k LEFT JOIN unknown_shares s USING (topic) LEFT JOIN unknown_words u USING (topic) LEFT JOIN named l ON l.topic = k.topic"""
+
 DOCUMENT_SENTIMENT = f"""
 WITH {TOKENS_CTE},
 u AS (SELECT id, unnest(tokens) AS word FROM tokens),

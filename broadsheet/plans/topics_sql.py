@@ -283,6 +283,26 @@ SELECT topic_a, topic_b,
        n::BIGINT AS n_periods
 FROM g"""
 
+CORRELATION_PERIODS = f"""
+WITH overall AS ({TOPIC_CORRELATION}), {WEIGHTS_CTE},
+months AS (SELECT DISTINCT period, left(period, 4)::INTEGER AS year FROM monthly),
+windows AS (
+  SELECT s.start, m.period FROM months m JOIN (SELECT DISTINCT year AS start FROM months) s ON m.year BETWEEN s.start AND s.start + 9
+),
+enough AS (SELECT start FROM windows GROUP BY start HAVING count(*) >= 24),
+c AS (
+  SELECT start, period, topic, weight - avg(weight) OVER w AS d, min(weight) OVER w < max(weight) OVER w AS varies
+  FROM monthly JOIN windows USING (period) WHERE start IN (SELECT start FROM enough) WINDOW w AS (PARTITION BY start, topic)
+),
+g AS (
+  SELECT a.start, a.topic AS topic_a, b.topic AS topic_b, count(*) AS months,
+         greatest(-1.0, least(1.0, sum(a.d * b.d) / sqrt(sum(a.d * a.d) * sum(b.d * b.d)))) AS corr
+  FROM c a JOIN c b ON a.start = b.start AND a.period = b.period AND a.topic < b.topic WHERE a.varies AND b.varies GROUP BY ALL
+),
+best AS (SELECT *, row_number() OVER (PARTITION BY topic_a, topic_b ORDER BY round(abs(corr), 9) DESC, start) AS n FROM g)
+SELECT topic_a, topic_b, b.start, b.months::BIGINT AS months, b.corr, o.corr AS overall
+FROM overall o LEFT JOIN (SELECT * FROM best WHERE n = 1) b USING (topic_a, topic_b)"""
+
 _PAIRS = f"""
 c AS (SELECT period, topic, weight - avg(weight) OVER (PARTITION BY topic) AS d FROM monthly),
 j AS (SELECT a.topic AS topic_a, b.topic AS topic_b, a.d AS da, b.d AS db FROM c a JOIN c b ON a.period = b.period AND a.topic < b.topic),
