@@ -11,8 +11,8 @@ are parsed before anything is counted (prefix-free parsing):
    count.  Neighbouring chunks overlap by the run at the cut; a phrase that
    starts in it belongs to the later chunk, so each occurrence counts once.
 
-A phrase can only be frequent if all its words and word pairs are.  Those are
-counted by hash first and kept as bitmaps of a fixed size.  A collision lets a
+A phrase can only be frequent if all its words, word pairs and triples are.
+Those are counted by hash first and kept as bitmaps of a fixed size.  A collision lets a
 rare phrase through to the exact count; it never hides a frequent one.
 """
 
@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +31,10 @@ from broadsheet.session import Scratch
 
 #: One chunk begins every so many words on average.
 SPACING = 32
-#: Bits of the maps of frequent words and pairs: 16 MB each.
+#: Bits of the maps of frequent words, pairs and triples: 16 MB each.
 MAP_BITS = 1 << 27
+#: Bits of a hash by which these are counted, so that little is shuffled.
+COUNT_BITS = 40
 #: Stands for the end of a piece of text; no UTF-8 text holds this byte.
 GAP = b"\xff"
 _GAPS = b".,;:!?\n\x0b\x0c\r"
@@ -108,7 +111,7 @@ def frequent_bitmap(chunks: DataFrame, overlap: int, least: int, hashes_of: Call
                 words = ChunkWords(rows, texts, overlap)
                 every, present = hashes_of(words)
                 hashes, _, sums = words.counted(every, np.flatnonzero(present & words.starts))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(sums)], names=["hash", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array((hashes & np.uint64((1 << COUNT_BITS) - 1)).view(np.int64)), pa.array(sums)], names=["hash", "n"])
 
     frequent = chunks.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     place = F.col("hash").bitwiseAND(F.lit(MAP_BITS - 1)) + 1
@@ -127,29 +130,26 @@ def phrase_counts(documents: DataFrame, max_words: int, least: int, scratch: Scr
     overlap = max_words - 1
     context = documents.sparkSession.sparkContext
     chunks = scratch.store(text_chunks(documents, overlap))
-    words_map = context.broadcast(frequent_bitmap(chunks, overlap, least, lambda words: (words.hashes, words.is_word)))
+    maps: list[Broadcast] = []
 
-    def common_words(words: ChunkWords) -> np.ndarray:
-        return words.is_word & marked(words_map.value, words.hashes)
+    def possible(words: ChunkWords, size: int) -> list[np.ndarray]:
+        """Where phrases of 1 to ``size`` words can be frequent, judged by the maps made so far."""
+        places = [words.is_word]
+        for length in range(1, size + 1):
+            found = places[-1] if length == 1 else places[-1] & np.append(places[-1][1:], False)
+            places.append(found & marked(maps[length - 1].value, words.phrases(length)) if length <= len(maps) else found)
+        return places[1:]
 
-    def common_pairs(words: ChunkWords) -> tuple[np.ndarray, np.ndarray]:
-        common = np.append(common_words(words), False)
-        return words.phrases(2), common[:-1] & common[1:]
-
-    pairs_map = context.broadcast(frequent_bitmap(chunks, overlap, least, common_pairs))
+    for size in range(1, min(max_words, 3) + 1):
+        maps.append(context.broadcast(frequent_bitmap(chunks, overlap, least, lambda words, size=size: (words.phrases(size), possible(words, size)[-1]))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in slices(batch, "chunk"):
                 words = ChunkWords(rows, texts, overlap)
                 own, phrases, sizes, sums = [], [], [], []
-                pairs, present = common_pairs(words)
-                paired = np.append(present & marked(pairs_map.value, pairs), np.zeros(max_words, bool))
-                possible = words.starts & common_words(words)
-                for size in range(1, max_words + 1):
-                    if size > 1:
-                        possible = possible & paired[size - 2 : size - 2 + len(possible)]
-                    _, found, counts = words.counted(words.phrases(size), np.flatnonzero(possible))
+                for size, places in enumerate(possible(words, max_words), 1):
+                    _, found, counts = words.counted(words.phrases(size), np.flatnonzero(words.starts & places))
                     own.append(words.row[found])
                     phrases += [b" ".join(words.words[place : place + size]) for place in found.tolist()]
                     sizes += [size] * len(found)
@@ -164,8 +164,8 @@ def phrase_counts(documents: DataFrame, max_words: int, least: int, scratch: Scr
     counts = chunks.mapInArrow(count, "lang string, phrase binary, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
     kept = scratch.store(counts.filter((F.col("n") >= least) | (F.col("size") == 0)).withColumn("phrase", F.col("phrase").cast("string")))
     scratch.drop(chunks)
-    words_map.destroy()
-    pairs_map.destroy()
+    for known in maps:
+        known.destroy()
     return kept
 
 
