@@ -10,8 +10,9 @@ path is handled as one row instead of one row per window:
 2. Spark counts the segments of each anchor.  An anchor that occurs once has
    no repeated window.  If all its segments are equal, every window in them is
    repeated.  Otherwise the paths branch there.
-3. Only at branches are single windows compared, read back from the source
-   texts at the segments' coordinates.
+3. At branches, equal segments are repeated as a whole, and one of them stands
+   for all when single windows are compared.  Windows are read back from the
+   source texts at the segments' coordinates.
 """
 
 from __future__ import annotations
@@ -60,21 +61,41 @@ def path_segments(documents: DataFrame, window: int) -> DataFrame:
 
 
 def branch_windows(texts: DataFrame, window: int) -> DataFrame:
-    """The single windows of branching segments, with 128 bits of hash each."""
+    """The single windows of the segments marked ``compared``, with 128 bits of hash each.
+
+    ``whole`` tells those whose segment has equals elsewhere.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, values in slices(batch):
                 words, first = hash_words([text.split() for text in values])
-                parts = [np.arange(path["first"], path["last"] + 1) + first[row] for row, paths in enumerate(rows.column("paths").to_pylist()) for path in paths if path["branching"]]
-                start = np.unique(np.concatenate(parts))
+                compared = [(path["first"] + first[row], path["last"] + 1 + first[row], path["whole"]) for row, paths in enumerate(rows.column("paths").to_pylist()) for path in paths if path["compared"]]
+                start = np.concatenate([np.arange(begin, end) for begin, end, _ in compared])
+                whole = np.repeat([whole for _, _, whole in compared], [end - begin for begin, end, _ in compared])
                 own = np.searchsorted(first, start, side="right") - 1
                 yield pa.RecordBatch.from_arrays([
                     rows.column("doc_id").take(pa.array(own)), rows.column("text_hash").take(pa.array(own)), pa.array((start - first[own]).astype(np.int32)),
-                    *(pa.array(SpanHashes(values).of(start, start + window).view(np.int64)) for values in (words, mix(words))),
-                ], names=["doc_id", "text_hash", "first", "hash", "hash2"])
+                    *(pa.array(SpanHashes(values).of(start, start + window).view(np.int64)) for values in (words, mix(words))), pa.array(whole),
+                ], names=["doc_id", "text_hash", "first", "hash", "hash2", "whole"])
+
+    return texts.mapInArrow(cut, "doc_id long, text_hash long, first int, hash long, hash2 long, whole boolean")
+
 
-    return texts.mapInArrow(cut, "doc_id long, text_hash long, first int, hash long, hash2 long")
+def repeated_segments(segments: DataFrame, scratch: Scratch) -> DataFrame:
+    """The segments whose anchor occurs again: ``doc_id, text_hash, path``.
+
+    ``path`` holds ``first`` and ``last``, ``whole`` if an equal segment exists
+    and ``compared`` if its windows must be compared one by one.  Of equal
+    segments at a branch only one is compared, however many copies there are.
+    """
+    anchors = segments.groupBy("anchor").agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high")).filter("n > 1")
+    repeated = scratch.store(segments.join(anchors, "anchor").select(*segments.columns, (F.col("low") != F.col("high")).alias("branching")))
+    place = F.struct(*KEY, "first")
+    branches = repeated.filter("branching")
+    equal = branches.groupBy("anchor", "path").agg(F.count("*").alias("copies"), F.min(place).alias("chosen"))
+    at_branches = branches.join(equal, ["anchor", "path"]).select(*KEY, F.struct("first", "last", (F.col("copies") > 1).alias("whole"), (place == F.col("chosen")).alias("compared")).alias("path"))
+    return repeated.filter("not branching").select(*KEY, F.struct("first", "last", F.lit(True).alias("whole"), F.lit(False).alias("compared")).alias("path")).union(at_branches)
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
@@ -90,13 +111,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     scratch = Scratch(documents.sparkSession, "passages")
     keyed = keyed_texts(documents)
     segments = scratch.store(path_segments(keyed.drop("no_id"), window))
-    anchors = segments.groupBy("anchor").agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high")).filter("n > 1")
-    repeated = segments.join(anchors, "anchor").select(*KEY, F.struct("first", "last", (F.col("low") != F.col("high")).alias("branching")).alias("path"))
+    repeated = repeated_segments(segments, scratch)
     texts = keyed.join(repeated.groupBy(*KEY).agg(F.collect_set("path").alias("paths")), KEY, "left")
     # the same columns as below, so that Spark shuffles the texts once for both
-    windows = branch_windows(texts.filter(F.exists("paths", lambda path: path.branching)).select(*KEY, "text", "no_id", "paths"), window)
-    shared = windows.groupBy("hash", "hash2").count().filter("count > 1").drop("count")
-    found = windows.join(shared, ["hash", "hash2"]).groupBy(*KEY).agg(F.collect_set("first").alias("windows"))
+    windows = branch_windows(texts.filter(F.exists("paths", lambda path: path.compared)).select(*KEY, "text", "no_id", "paths"), window)
+    shared = windows.groupBy("hash", "hash2").agg(F.count("*").alias("n"), F.max("whole").alias("elsewhere")).filter("n > 1 or elsewhere").select("hash", "hash2")
+    found = windows.filter("not whole").join(shared, ["hash", "hash2"]).groupBy(*KEY).agg(F.collect_set("first").alias("windows"))
     judged = texts.join(found, KEY, "left").select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "text", "paths", "windows")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +126,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
                 for text, paths, starts in zip(values, rows.column("paths").to_pylist(), rows.column("windows").to_pylist(), strict=True):
                     words = text.split()
                     edges = np.zeros(len(words) + 1, np.int32)
-                    for begin, end in [(path["first"], path["last"]) for path in paths or () if not path["branching"]] + [(start, start) for start in starts or ()]:
+                    for begin, end in [(path["first"], path["last"]) for path in paths or () if path["whole"]] + [(start, start) for start in starts or ()]:
                         edges[begin] += 1
                         edges[end + window] -= 1
                     covered = np.cumsum(edges[:-1]) > 0
