@@ -17,8 +17,8 @@ from broadsheet.session import Scratch
 
 #: Pieces packed together by one task: enough to fill all but a few of its sequences.
 GROUP_PIECES = 20_000
-#: Distinct words whose ids a task remembers; the memory is emptied beyond that.
-CACHED_WORDS = 400_000
+#: Distinct words whose ids a Python process remembers at most, about 200 bytes each.
+CACHED_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -27,6 +27,8 @@ class WordTokenizer:
     The vocabulary never joins characters across white space, so each
     distinct word is tokenized once and remembered.  New words are tokenized
     together, with a special token between them to tell their ids apart.
+    When half of the memory is full, it becomes the older half; words that
+    occur again move back from there, and the rest is forgotten next time.
     """
 
     def __init__(self, path: str) -> None:
@@ -34,7 +36,8 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
-        self.words: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -55,9 +58,12 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, concatenated."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words = {"": b""}
-        if new := list(set().union(*split) - self.words.keys()):
+        if len(self.words) > CACHED_WORDS // 2:
+            self.words, self.older = {}, self.words
+        missing = set().union(*split).difference(self.words)
+        known = missing.intersection(self.older)
+        self.words.update((word, self.older[word]) for word in known)
+        if new := list(missing - known):
             self._learn(new)
         for words in split:
             yield b"".join(map(self.words.__getitem__, words))
