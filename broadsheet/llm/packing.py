@@ -18,7 +18,7 @@ from broadsheet.session import Scratch
 #: Pieces packed together by one task: enough to fill all but a few of its sequences.
 GROUP_PIECES = 20_000
 #: Distinct words whose ids a Python process remembers at most, about 200 bytes each.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
 
 
 class WordTokenizer:
