@@ -35,3 +35,10 @@ def test_related_articles_over_many_blocks(weights):
     theta, valid = weights
     got = neighbours(sm.related_articles(valid, 5).collect(), "id", "related_id")
     assert got == {i: brute_force(theta, i, 5, True) for i in theta}
+
+
+def test_approximate_neighbours_over_many_blocks(weights):
+    theta, valid = weights
+    got = neighbours(sm.related_articles_approx(valid, 5).collect(), "id", "related_id")
+    assert set(got) == set(theta) and all(len(set(ids) - {i}) == 5 for i, ids in got.items())
+    assert np.mean([len(set(ids) & set(brute_force(theta, i, 5, True))) / 5 for i, ids in got.items()]) >= 0.9
