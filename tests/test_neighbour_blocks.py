@@ -42,3 +42,9 @@ def test_approximate_neighbours_over_many_blocks(weights):
     got = neighbours(sm.related_articles_approx(valid, 5).collect(), "id", "related_id")
     assert set(got) == set(theta) and all(len(set(ids) - {i}) == 5 for i, ids in got.items())
     assert np.mean([len(set(ids) & set(brute_force(theta, i, 5, True))) / 5 for i, ids in got.items()]) >= 0.9
+
+
+def test_similar_documents_over_many_blocks(weights):
+    theta, valid = weights
+    got = neighbours(sm.similar_documents(valid, [1000, 990, 990, 5], 5).collect(), "query_id", "id")
+    assert got == {i: brute_force(theta, i, 5, False) for i in (1000, 990)}
