@@ -142,15 +142,17 @@ def correct_spelling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _corrections(spark, tables_dir, _tokens(spark, tables_dir))
 
 
-def wanted_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wanted_corrections(spark: SparkSession, tables_dir: str, tokens: DataFrame | None = None) -> DataFrame:
     """``(token, correction, ...)`` of the corpus' unknown words, protected names left out."""
+    tokens = tokens if tokens is not None else _tokens(spark, tables_dir)
     names = wl.protected_words(inputs.protected_words(spark, tables_dir)).withColumnRenamed("term", "token")
-    return _corrections(spark, tables_dir, _tokens(spark, tables_dir)).filter("correction is not null").join(names, "token", "left_anti")
+    return _corrections(spark, tables_dir, tokens).filter("correction is not null").join(names, "token", "left_anti")
 
 
 def spelling_applied_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article tokens with unknown words corrected and protected names kept, ready for a refit."""
-    return tx.apply_corrections(_tokens(spark, tables_dir), wanted_corrections(spark, tables_dir))
+    tokens = _tokens(spark, tables_dir)
+    return tx.apply_corrections(tokens, wanted_corrections(spark, tables_dir, tokens))
 
 
 def repair_word_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that read the articles' words several times prepare them once."""
 
-from broadsheet.plans import modeling
+from broadsheet.operators import text as tx
+from broadsheet.plans import modeling, text
 
 
 def plan(df):
@@ -10,3 +11,10 @@ def plan(df):
 def test_measures_of_topics_read_stored_tokens(spark, sf0001):
     tokens = modeling._clean_tokens(spark, sf0001)
     assert "regexp_extract_all" not in plan(tokens) and tokens.count() > 0
+
+
+def test_spelling_is_applied_to_the_tokens_it_was_learned_from(spark, sf0001, monkeypatch):
+    tokenize, calls = tx.tokenize, []
+    monkeypatch.setattr(tx, "tokenize", lambda *given: calls.append(1) or tokenize(*given))
+    text.spelling_applied_tokens(spark, sf0001)
+    assert len(calls) == 1
