@@ -20,7 +20,7 @@ def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _kept_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     stop = wl.stop_words(inputs.word_lists(spark, tables_dir))
-    return materialize(tx.remove_stopwords(_tokens(spark, tables_dir), stop), spark, "kept_tokens")
+    return materialize(tx.remove_stopwords(tx.tokenize(inputs.clean(spark, tables_dir)), stop), spark, "kept_tokens")
 
 
 

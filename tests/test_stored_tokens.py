@@ -18,3 +18,11 @@ def test_spelling_is_applied_to_the_tokens_it_was_learned_from(spark, sf0001, mo
     monkeypatch.setattr(tx, "tokenize", lambda *given: calls.append(1) or tokenize(*given))
     text.spelling_applied_tokens(spark, sf0001)
     assert len(calls) == 1
+
+
+def test_only_words_with_a_base_form_are_shuffled(spark):
+    tokens = spark.createDataFrame([(1, ["ships", "sail", "ships"]), (2, [])], "id long, tokens array<string>")
+    forms = spark.createDataFrame([("ships", "ship")], "term string, form string")
+    got = tx.normalize_terms(tokens, forms)
+    assert {row.id: row.tokens for row in got.collect()} == {1: ["ship", "sail", "ship"], 2: []}
+    assert "posexplode" not in plan(got)
