@@ -195,7 +195,7 @@ tri AS (
 tot AS (SELECT sum(n)::DOUBLE AS t FROM uni),
 j AS (
   SELECT t.w1, t.w2, t.w3, t.n_abc, ab.freq AS n_ab, bc.freq AS n_bc, ac.n AS n_ac,
-         ua.n AS n_a, ub.n AS n_b, uc.n AS n_c, (SELECT t FROM tot) AS tt
+         ua.n::DOUBLE AS n_a, ub.n::DOUBLE AS n_b, uc.n::DOUBLE AS n_c, (SELECT t FROM tot) AS tt
   FROM tri t
   JOIN big ab ON ab.w1 = t.w1 AND ab.w2 = t.w2 JOIN big bc ON bc.w1 = t.w2 AND bc.w2 = t.w3
   JOIN skip ac ON ac.w1 = t.w1 AND ac.w3 = t.w3
