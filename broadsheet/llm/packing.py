@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,12 @@ from broadsheet.session import Scratch
 GROUP_PIECES = 20_000
 #: Distinct words whose ids a Python process remembers at most, about 200 bytes each.
 CACHED_WORDS = 1_000_000
+#: Stands between words that are tokenized together.
+MARK = "\x1f"
+#: Punctuation that often follows a word.
+ENDS = ".,;:!?"
+#: Letters before this one are told from punctuation alike by all versions of Unicode.
+LATIN_END = "\u0250"
 
 
 class WordTokenizer:
@@ -26,7 +33,9 @@ class WordTokenizer:
 
     The vocabulary never joins characters across white space, so each
     distinct word is tokenized once and remembered.  New words are tokenized
-    together, with a special token between them to tell their ids apart.
+    together, with a control character between them whose id tells them apart.
+    It also never joins a letter and punctuation, so a word with punctuation
+    behind it takes the ids of both.
     When half of the memory is full, it becomes the older half; words that
     occur again move back from there, and the rest is forgotten next time.
     """
@@ -35,24 +44,37 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        marks = self._encode(MARK)
+        self.mark = int(marks[0]) if len(marks) == 1 else None
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, new: list[str]) -> None:
-        mark, number = next(iter(self.special.items()))
-        plain = [word for word in new if "<" not in word]
-        if plain:
-            ids = self._encode(mark.join(plain))
-            ends = np.append(np.flatnonzero(ids == number), len(ids)).tolist()
+    def _learn(self, new: set[str]) -> None:
+        # special tokens begin with "<" and may span what is otherwise apart
+        alone = {word for word in new if "<" in word or MARK in word} if self.mark is not None else new
+        ended = []
+        whole = set()
+        for word in new - alone:
+            stem = word.rstrip(ENDS)
+            if len(stem) < len(word) and stem and stem[-1] < LATIN_END and stem[-1].isalpha():
+                end = word[len(stem) :]
+                ended.append((word, stem, end))
+                whole.update(part for part in (stem, end) if part not in self.words)
+            else:
+                whole.add(word)
+        if whole:
+            ids = self._encode(f" {MARK} ".join(whole))
+            ends = np.append(np.flatnonzero(ids == self.mark), len(ids)).tolist()
             raw, start = ids.tobytes(), 0
-            for word, end in zip(plain, ends, strict=True):
-                self.words[word] = raw[4 * start : 4 * end]
-                start = end + 1
-        for word in set(new).difference(plain):
+            for word, stop in zip(whole, ends, strict=True):
+                self.words[word] = raw[4 * start : 4 * stop]
+                start = stop + 1
+        for word, stem, end in ended:
+            self.words[word] = self.words[stem] + self.words[end]
+        for word in alone:
             self.words[word] = self._encode(word).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -60,10 +82,10 @@ class WordTokenizer:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.words) > CACHED_WORDS // 2:
             self.words, self.older = {}, self.words
-        missing = set().union(*split).difference(self.words)
+        missing = set(filterfalse(self.words.__contains__, chain.from_iterable(split)))
         known = missing.intersection(self.older)
         self.words.update((word, self.older[word]) for word in known)
-        if new := list(missing - known):
+        if new := missing - known:
             self._learn(new)
         for words in split:
             yield b"".join(map(self.words.__getitem__, words))
